@@ -60,3 +60,39 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+class TableCuts:
+    """Cut lineage by writing a frame as a Parquet table under the checkpoint folder and reading it back.
+
+    Iterative jobs (one state per cycle) use this instead of ``Dataset.checkpoint``: a table read
+    back carries no trace of the plan that produced it, so planning time stays flat over hundreds
+    of cycles, and the files survive executor loss.  Tables that a job superseded can be released;
+    only tables made by this object are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.base = scratch_dir(spark, name)
+        self._n = 0
+        self._made: set[str] = set()
+
+    def cut(self, df):
+        self._n += 1
+        path = f"{self.base.rstrip('/')}/t{self._n:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        self._made.add(path)
+        out = self.spark.read.parquet(path)
+        out._cut_path = path
+        return out
+
+    def release(self, df) -> None:
+        """Delete the table behind ``df`` if this object wrote it."""
+        path = getattr(df, "_cut_path", None)
+        if path is None or path not in self._made:
+            return
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        fs.delete(hpath, True)
+        self._made.discard(path)
