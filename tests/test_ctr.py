@@ -9,7 +9,7 @@ from webloom.plans import ctr as P
 from webloom.plans import ctr_sql as S
 from webloom.session import TableCuts
 
-from conftest import assert_same_rows, duck_for, tables_dir
+from oracle import assert_same_rows, duck_for, tables_dir
 
 CASES = [
     ("token_table_dedupe", S.TOKEN_TABLE_DEDUPE, None),

@@ -7,7 +7,7 @@ from webloom.plans import graph as P
 from webloom.plans import graph_sql as S
 from webloom.sources.edges import parse_edge_lines, parse_ip_edge_lines
 
-from conftest import assert_same_rows, duck_for, tables_dir
+from oracle import assert_same_rows, duck_for, tables_dir
 
 CASES = [
     ("edge_list", S.EDGE_LIST),

@@ -5,7 +5,7 @@ from webloom.operators import listings as LI
 from webloom.plans import listings as P
 from webloom.plans import listings_sql as S
 
-from conftest import assert_same_rows, duck_for, tables_dir
+from oracle import assert_same_rows, duck_for, tables_dir
 
 CASES = [
     ("category_levels", S.CATEGORY_LEVELS),

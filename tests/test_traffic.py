@@ -5,7 +5,7 @@ from webloom.operators import traffic as T
 from webloom.plans import traffic as P
 from webloom.plans import traffic_sql as S
 
-from conftest import assert_same_rows, duck_for, tables_dir
+from oracle import assert_same_rows, duck_for, tables_dir
 
 CASES = [
     ("log_fields", S.LOG_FIELDS),
