@@ -41,6 +41,11 @@ def ip_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ip_edges(spark, tables_dir)
 
 
+def ip_edge_list_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected IPv4 edge lines (IPv6, host names, bad octets or weights) with file name and reason."""
+    return parse_ip_edge_lines(edge_lines(spark, tables_dir, "ip_edge_lines"))[1]
+
+
 def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.graph_vertices(_edges(spark, tables_dir))
 

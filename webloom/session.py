@@ -77,14 +77,27 @@ class TableCuts:
         self._n = 0
         self._made: set[str] = set()
 
-    def cut(self, df):
+    def cut(self, df, metrics=None, keep=None):
+        """Write ``df`` (only the ``keep`` columns, if given) and read it back.  With ``metrics``
+        (named aggregate columns over ``df``), return ``(table, values)``, the values gathered while
+        writing (no second pass over the data)."""
         self._n += 1
         path = f"{self.base.rstrip('/')}/t{self._n:05d}"
+        observation = None
+        if metrics:
+            from pyspark.sql import Observation
+
+            observation = Observation(f"cut{self._n}")
+            df = df.observe(observation, *metrics)
+        if keep:
+            df = df.select(*keep)
         df.write.mode("errorifexists").parquet(path)
         self._made.add(path)
         out = self.spark.read.parquet(path)
         out._cut_path = path
-        return out
+        if observation is None:
+            return out
+        return out, observation.get
 
     def release(self, df) -> None:
         """Delete the table behind ``df`` if this object wrote it."""

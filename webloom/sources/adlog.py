@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webloom.sources.tables import read_table
+from webloom.sources.tables import read_table, spread_small_input
 
 AD_LOG_SCHEMA = (
     "clicks bigint, impressions bigint, display_url bigint, ad_id bigint, advertiser_id bigint, depth int, "
@@ -21,7 +21,7 @@ TOKEN_TABLES = {"query": "query_tokens", "keyword": "keyword_tokens", "title": "
 
 
 def ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ad_log").select(*AD_LOG_COLUMNS)
+    return spread_small_input(read_table(spark, tables_dir, "ad_log").select(*AD_LOG_COLUMNS))
 
 
 def token_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webloom.functions.ipv4 import ipv4_to_id
-from webloom.sources.tables import read_table
+from webloom.sources.tables import read_table, spread_small_input
 
 WS = " \t\r\n"
 INTEGER = r"^-?[0-9]+$"
@@ -65,7 +65,7 @@ def parse_ip_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def edge_lines(spark: SparkSession, tables_dir: str, table: str = "edge_lines") -> DataFrame:
-    return read_table(spark, tables_dir, table).select("file_name", "line")
+    return spread_small_input(read_table(spark, tables_dir, table).select("file_name", "line"))
 
 
 def load_edges(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webloom.sources.tables import read_table
+from webloom.sources.tables import read_table, spread_small_input
 
 PAGE_COLUMNS = ["page_id", "class_one", "class_two", "class_three", "class_four", "page_no", "crawl_date",
                 "fetched_at", "url", "html"]
@@ -23,7 +23,7 @@ def category_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "search_pages").select(*PAGE_COLUMNS)
+    return spread_small_input(read_table(spark, tables_dir, "search_pages").select(*PAGE_COLUMNS))
 
 
 def page_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webloom.sources.tables import read_table
+from webloom.sources.tables import read_table, spread_small_input
 
 LINE_COLUMNS = ["file_name", "arrived_at", "line"]
 
 
 def weblog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weblog_lines").select(*LINE_COLUMNS)
+    return spread_small_input(read_table(spark, tables_dir, "weblog_lines").select(*LINE_COLUMNS))
 
 
 def first_delivery(lines: DataFrame) -> DataFrame:
