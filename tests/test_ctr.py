@@ -43,7 +43,10 @@ def test_numbered_impressions_keeps_every_row(spark):
     numbered = P.numbered_impressions(spark, d)
     raw = spark.read.parquet(f"{d}/ad_log.parquet")
     assert numbered.count() == raw.count() == numbered.select("instance_id").distinct().count()
-    assert sorted(numbered.drop("instance_id").collect()) == sorted(raw.collect())
+    def key(row):
+        return tuple((v is None, v if v is not None else 0) for v in row)
+
+    assert sorted(numbered.drop("instance_id").collect(), key=key) == sorted(raw.collect(), key=key)
 
 
 def test_pair_hits_counts_pairs(spark):

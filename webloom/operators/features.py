@@ -121,25 +121,32 @@ def cross_counts(enriched: DataFrame, family: str) -> DataFrame:
     raise ValueError(f"unknown crossed family {family!r}")
 
 
-def feature_stats(occurrences: DataFrame) -> DataFrame:
+def instance_feature_counts(occurrences: DataFrame) -> DataFrame:
+    """``instance columns..., family, a, b, n``: how often each feature key occurs in each instance.
+
+    The one aggregate that the dictionary, the encodings and the feature statistics all start
+    from; write it as a table when more than one of them is needed.
+    """
+    return occurrences.groupBy(*INSTANCE_COLUMNS, *FEATURE_KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
+
+
+def feature_stats(pairs: DataFrame) -> DataFrame:
     """Per feature key: total occurrences and the number of instances containing it."""
-    per_instance = occurrences.groupBy("instance_id", *FEATURE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    return per_instance.groupBy(*FEATURE_KEY).agg(F.sum("n").alias("occurrences"),
-                                                  F.count(F.lit(1)).alias("instances"))
+    return pairs.groupBy(*FEATURE_KEY).agg(F.sum("n").cast("bigint").alias("occurrences"),
+                                           F.count(F.lit(1)).alias("instances"))
 
 
-def feature_dictionary(occurrences: DataFrame, cuts: TableCuts) -> DataFrame:
+def feature_dictionary(pairs: DataFrame, cuts: TableCuts) -> DataFrame:
     """Distinct keys numbered 1..n in ascending byte order of (family, a, b); id 0 stays unused."""
-    keys = occurrences.select(*FEATURE_KEY).distinct()
+    keys = pairs.select(*FEATURE_KEY).distinct()
     numbered = dense_numbering(keys, FEATURE_KEY, "feature_id", cuts, start=1)
     return numbered.select(*FEATURE_KEY, F.col("feature_id").cast("int").alias("feature_id"))
 
 
-def encode_instances(occurrences: DataFrame, dictionary: DataFrame) -> DataFrame:
+def encode_instances(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per instance: distinct feature ids ascending and how often each occurs (never a repeated index)."""
-    ids = occurrences.join(dictionary, FEATURE_KEY)
-    per = ids.groupBy(*INSTANCE_COLUMNS, "feature_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    grouped = per.groupBy(*INSTANCE_COLUMNS).agg(F.sort_array(F.collect_list(F.struct("feature_id", "n"))).alias("_f"))
+    ids = pairs.join(dictionary, FEATURE_KEY)
+    grouped = ids.groupBy(*INSTANCE_COLUMNS).agg(F.sort_array(F.collect_list(F.struct("feature_id", "n"))).alias("_f"))
     return grouped.select(*INSTANCE_COLUMNS, F.col("_f.feature_id").alias("indices"), F.col("_f.n").alias("counts"))
 
 

@@ -25,6 +25,7 @@ class Prepared:
     numbered: DataFrame
     enriched: DataFrame
     occurrences: DataFrame
+    pairs: DataFrame
     dictionary: DataFrame | None = None
     encoded: DataFrame | None = None
     dictionary_size: int | None = None
@@ -50,11 +51,12 @@ def prepare(spark: SparkSession, tables_dir: str, encode: bool = True, name: str
     numbered = cuts.cut(FE.number_rows(ad_log(spark, tables_dir)))
     enriched = _enrich(numbered, _sides(spark, tables_dir))
     occurrences = FE.feature_occurrences(enriched)
-    prep = Prepared(cuts, numbered, enriched, occurrences)
+    pairs = cuts.cut(FE.instance_feature_counts(occurrences))
+    prep = Prepared(cuts, numbered, enriched, occurrences, pairs)
     if encode:
-        prep.dictionary = cuts.cut(FE.feature_dictionary(occurrences, cuts))
+        prep.dictionary = cuts.cut(FE.feature_dictionary(pairs, cuts))
         prep.dictionary_size = prep.dictionary.count()
-        prep.encoded = cuts.cut(FE.encode_instances(occurrences, prep.dictionary))
+        prep.encoded = cuts.cut(FE.encode_instances(pairs, prep.dictionary))
     return prep
 
 
@@ -108,12 +110,12 @@ def query_advertiser_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def expand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = prepare(spark, tables_dir, encode=False, name="expand")
-    return FE.feature_stats(prep.occurrences)
+    return FE.feature_stats(prep.pairs)
 
 
 def feature_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = prepare(spark, tables_dir, encode=False, name="dictionary")
-    return FE.feature_dictionary(prep.occurrences, prep.cuts)
+    return FE.feature_dictionary(prep.pairs, prep.cuts)
 
 
 def encode_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
