@@ -69,15 +69,21 @@ def device_of_agent(agent_col: Column) -> Column:
 
 
 def with_log_fields(lines, line_col: str = "line"):
-    """Add ``ip, logged_at, page, referrer, agent`` (and nothing else) to a frame of log lines."""
+    """Add ``ip, logged_at, page, referrer, agent`` (and nothing else) to a frame of log lines.
+
+    The quote split and the request are computed once each as their own columns, so every field
+    reads them instead of repeating the split (the optimizer keeps such projections apart rather
+    than duplicating an expensive expression).
+    """
     line = F.col(line_col)
-    pieces = quoted_pieces(line)
-    req = F.get(pieces, 1)
-    return lines.select(
-        "*",
+    step = lines.select("*", quoted_pieces(line).alias("_pieces"))
+    step = step.select("*", F.get("_pieces", 1).alias("_request"))
+    out = step.select(
+        *lines.columns,
         client_ip(line).alias("ip"),
         logged_at(line).alias("logged_at"),
-        page_of_request(req).alias("page"),
-        F.get(pieces, 3).alias("referrer"),
-        F.get(pieces, 5).alias("agent"),
+        page_of_request(F.col("_request")).alias("page"),
+        F.get("_pieces", 3).alias("referrer"),
+        F.get("_pieces", 5).alias("agent"),
     )
+    return out

@@ -49,12 +49,16 @@ def keyword_of(ref: Column, param: Column) -> Column:
 
 
 def with_referral(df, engines: Mapping[str, str] = DEFAULT_ENGINES, referrer_col: str = "referrer"):
-    """Add ``engine`` and ``keyword`` columns computed from a referrer column."""
+    """Add ``engine`` and ``keyword`` columns computed from a referrer column.
+
+    Host and keyword parameter are materialised as columns first, so each is computed once per row.
+    """
     ref = F.col(referrer_col)
-    host = referrer_host(ref)
-    param = engine_param(host, engines)
-    return df.select(
-        "*",
-        F.when(param.isNotNull(), host).alias("engine"),
+    step = df.select("*", referrer_host(ref).alias("_host"))
+    step = step.select("*", engine_param(F.col("_host"), engines).alias("_param"))
+    param = F.col("_param")
+    return step.select(
+        *df.columns,
+        F.when(param.isNotNull(), F.col("_host")).alias("engine"),
         keyword_of(ref, param).alias("keyword"),
     )

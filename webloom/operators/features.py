@@ -161,15 +161,24 @@ def feature_vectors(valid: DataFrame, dictionary_size: int) -> DataFrame:
                         "indices", F.transform("counts", lambda c: c.cast("double")).alias("values"))
 
 
-def labelled_examples(valid: DataFrame) -> DataFrame:
-    """A positive row weighted by clicks and a negative row weighted by impressions - clicks (when > 0)."""
+def labelled_examples(valid: DataFrame, weighted: bool = True) -> DataFrame:
+    """A positive row weighted by clicks and a negative row weighted by impressions - clicks (when > 0).
+
+    ``weighted=False`` repeats unit-weight rows instead (clicks positives, impressions - clicks
+    negatives); the weighted form has at most two rows per instance and the same totals.
+    """
     rows = F.filter(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("clicks").cast("double").alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (F.col("impressions") - F.col("clicks")).cast("double").alias("weight")),
     ), lambda r: r["weight"] > 0)
     keep = [c for c in ["instance_id", "ad_id", "query_id", "user_id"] if c in valid.columns]
     extra = [c for c in valid.columns if c not in keep and c not in ("clicks", "impressions", "indices", "counts")]
-    return valid.select(*keep, *extra, F.inline(rows))
+    out = valid.select(*keep, *extra, F.inline(rows))
+    if weighted:
+        return out
+    repeated = out.select(*keep, *extra, "label",
+                          F.explode(F.array_repeat(F.lit(1.0), F.col("weight").cast("int"))).alias("weight"))
+    return repeated
 
 
 def training_size(valid: DataFrame) -> DataFrame:

@@ -88,8 +88,9 @@ def listing_items(pages: DataFrame) -> DataFrame:
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """Pages that have a config line whose JSON does not parse (``page_id``)."""
-    return page_configs(pages).where(F.get_json_object("config", "$").isNull()).select("page_id")
+    """Pages that have a config line whose JSON does not parse (``page_id, crawl_date``)."""
+    bad = page_configs(pages).where(F.get_json_object("config", "$").isNull()).select("page_id")
+    return bad.join(pages.select("page_id", "crawl_date").dropDuplicates(["page_id"]), "page_id")
 
 
 def missing_fields(items: DataFrame) -> Column:

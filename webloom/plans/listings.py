@@ -81,7 +81,8 @@ def run_listings_job(spark: SparkSession, pages: DataFrame, out_dir: str, on_err
                       .select(F.lit(name).alias("table_name"), "crawl_date", "rows"))
     (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crawl_date").parquet(f"{out_dir}/quarantine"))
-    LI.unreadable_pages(pages).write.mode("overwrite").parquet(f"{out_dir}/unreadable_pages")
+    (LI.unreadable_pages(pages).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("crawl_date").parquet(f"{out_dir}/unreadable_pages"))
     valid.unpersist()
     out = counts[0]
     for c in counts[1:]:

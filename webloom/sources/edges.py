@@ -31,7 +31,9 @@ def _integer(tok: Column) -> Column:
     return F.when(tok.rlike(INTEGER), tok.try_cast("bigint"))
 
 
-def _parse(lines: DataFrame, endpoint) -> tuple[DataFrame, DataFrame]:
+def _parse(lines: DataFrame, endpoint, on_bad: str = "drop") -> tuple[DataFrame, DataFrame]:
+    if on_bad not in ("drop", "self_loop"):
+        raise ValueError("on_bad must be 'drop' or 'self_loop'")
     toks = lines.select("*", _tokens(F.col("line")).alias("_t"))
     n = F.size("_t")
     src = endpoint(F.get("_t", 0))
@@ -45,6 +47,10 @@ def _parse(lines: DataFrame, endpoint) -> tuple[DataFrame, DataFrame]:
     )
     ok = F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("weight").isNotNull()
     accepted = parsed.where(ok).select("src", "dst", "weight")
+    if on_bad == "self_loop":
+        zero = F.lit(0).cast("bigint")
+        loops = parsed.where(~ok).select(zero.alias("src"), zero.alias("dst"), F.lit(1).cast("bigint").alias("weight"))
+        accepted = accepted.unionByName(loops)
     reason = (
         F.when(~n.isin(2, 3), F.lit("token_count"))
         .when(F.col("src").isNull() | F.col("dst").isNull(), F.lit("bad_endpoint"))
@@ -54,9 +60,13 @@ def _parse(lines: DataFrame, endpoint) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def parse_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(accepted src, dst, weight: bigint, rejected file_name, line, reason)`` for 64-bit integer ids."""
-    return _parse(lines, _integer)
+def parse_edge_lines(lines: DataFrame, on_bad: str = "drop") -> tuple[DataFrame, DataFrame]:
+    """``(accepted src, dst, weight: bigint, rejected file_name, line, reason)`` for 64-bit integer ids.
+
+    ``on_bad="self_loop"`` keeps the classic behaviour of turning every rejected line into the
+    edge 0 -> 0 with weight 1 (it invents vertex 0, hence not the default).
+    """
+    return _parse(lines, _integer, on_bad)
 
 
 def parse_ip_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

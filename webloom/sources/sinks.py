@@ -41,5 +41,5 @@ def write_text_table(df: DataFrame, name: str, columns: list[str], out_dir: str,
     out = df.select(*( [partition_by] if partition_by else []), line.alias("value"))
     writer = out.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.text(f"{out_dir.rstrip('/')}/{name}")
