@@ -29,12 +29,23 @@ def parsed_lines(lines: DataFrame, engines: Mapping[str, str] = DEFAULT_ENGINES)
     return fields.withColumn("device", device_of_agent(F.col("agent")))
 
 
+def _key_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row of ``cols`` per line, with rows that have a NULL in any of them removed.
+
+    The rows come out of a generator, so the NULL filter stays above it: every field is parsed
+    once per line, in the projection, instead of the filter being pushed down next to the scan
+    with the whole parse expression copied into it.
+    """
+    rows = df.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return rows.where(cond) if cond is not None else rows
+
+
 def _count_by(df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     cols = [*by, *keys]
-    kept = df
-    for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    return kept.groupBy(*cols).agg(F.count(F.lit(1)).alias("pv"))
+    return _key_rows(df, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("pv"))
 
 
 def pv_total(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,11 +73,13 @@ def pv_by_engine(referrals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def pv_by_keyword(referrals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return _count_by(referrals.where(F.col("keyword") != ""), ["keyword"], by)
+    """Non-empty keywords only ('' means an engine visit without a keyword)."""
+    return _count_by(referrals.withColumn("keyword", F.nullif(F.col("keyword"), F.lit(""))), ["keyword"], by)
 
 
 def engine_keyword_pv(referrals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return _count_by(referrals.where(F.col("engine").isNotNull()), ["engine", "keyword"], by)
+    """(engine, keyword) over lines with a known engine; the keyword is never NULL there."""
+    return _count_by(referrals, ["engine", "keyword"], by)
 
 
 def pv_by_device(fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -98,13 +111,27 @@ def six_reports(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     report only; 'total' has key NULL and counts every line.
     """
     pairs = parsed.select(*by, F.inline(_report_keys()))
-    pairs = pairs.where((F.col("report") == "total") | F.col("key").isNotNull())
+    keep = (F.col("report") == "total") | F.col("key").isNotNull()
+    for c in by:
+        keep = keep & F.col(c).isNotNull()
+    pairs = pairs.where(keep)
     return pairs.groupBy(*by, "report", "key").agg(F.count(F.lit(1)).alias("pv"))
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def interval_seconds(interval: str) -> int:
+    """'10 seconds' -> 10, '1 hour' -> 3600 (second, minute, hour or day units)."""
+    amount, unit = interval.split()
+    return int(amount) * _UNIT_SECONDS[unit.rstrip("s")]
+
+
 def floor_to(ts: Column, interval: str) -> Column:
-    """Start of the tumbling window of ``interval`` that holds ``ts`` (UTC, epoch-aligned)."""
-    return F.window(ts, interval).start
+    """Start of the tumbling window of ``interval`` that holds ``ts`` (epoch-aligned; NULL stays NULL)."""
+    secs = interval_seconds(interval)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(secs * 1_000_000)))
 
 
 def malformed_lines(fields: DataFrame) -> DataFrame:
@@ -124,7 +151,7 @@ def hourly_unique_visitors(fields: DataFrame, lg_config_k: int = 12) -> DataFram
     The sketch is exact-in-practice for small hours (it keeps a coupon list until it fills) and
     within about 2% at lgConfigK 12 otherwise; per-hour sketches can be merged into days.
     """
-    timed = fields.where(F.col("logged_at").isNotNull()).withColumn("hour_start", floor_to(F.col("logged_at"), "1 hour"))
+    timed = _key_rows(fields.withColumn("hour_start", floor_to(F.col("logged_at"), "1 hour")), ["hour_start", "ip"])
     return timed.groupBy("hour_start").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("ip"), lg_config_k)).alias("uv")
     )

@@ -71,13 +71,13 @@ def traffic_batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_replay_windows(spark: SparkSession, tables_dir: str, interval: str = HOUR) -> DataFrame:
     """The six reports per tumbling window of logged time; late files count in their logged window."""
-    parsed = _parsed(spark, tables_dir).where(F.col("logged_at").isNotNull())
+    parsed = _parsed(spark, tables_dir)
     windowed = parsed.withColumn("window_start", T.floor_to(F.col("logged_at"), interval))
     return T.six_reports(windowed, by=["window_start"])
 
 
 def top_ips_per_window(spark: SparkSession, tables_dir: str, k: int = 10, interval: str = HOUR) -> DataFrame:
-    parsed = _parsed(spark, tables_dir).where(F.col("logged_at").isNotNull())
+    parsed = _parsed(spark, tables_dir)
     windowed = parsed.withColumn("window_start", T.floor_to(F.col("logged_at"), interval))
     return T.top_ips(windowed, k, by=["window_start"])
 
