@@ -142,7 +142,8 @@ def malformed_lines(fields: DataFrame) -> DataFrame:
         .when(F.col("page").isNull(), F.lit("no_page"))
         .when(F.col("logged_at").isNull(), F.lit("no_time"))
     )
-    return fields.select("file_name", "arrived_at", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    rows = fields.select(F.inline(F.array(F.struct("file_name", "arrived_at", "line", reason.alias("reason")))))
+    return rows.where(F.col("reason").isNotNull())
 
 
 def hourly_unique_visitors(fields: DataFrame, lg_config_k: int = 12) -> DataFrame:
