@@ -79,3 +79,13 @@ def test_louvain_levels_on_small_graphs(spark, graph, variant):
         top = dict(L.final_membership([x.vertices for x in levels]).collect())
         want_a, want_b = (2, 5) if variant == "outlink" else (1, 5)
         assert top == {1: want_a, 2: want_a, 3: want_a, 4: want_b, 5: want_b, 6: want_b}
+
+
+def test_community_sizes_cover_every_vertex(spark):
+    d = tables_dir("sf0.001")
+    sizes = P.community_sizes(spark, d)
+    vertices = P.graph_vertices(spark, d).count()
+    rows = sizes.collect()
+    assert sum(r["vertices"] for r in rows) == vertices
+    total = P.total_weight(spark, d).first()["total_weight"]
+    assert sum(r["total_degree"] for r in rows) == total

@@ -22,6 +22,7 @@ CASES = [
     ("traffic_replay_windows", S.TRAFFIC_REPLAY_WINDOWS),
     ("top_ips_per_window", S.TOP_IPS_PER_WINDOW),
     ("malformed_log_lines", S.MALFORMED_LOG_LINES),
+    ("keyword_pv_hourly", S.KEYWORD_PV_HOURLY),
 ]
 
 

@@ -181,3 +181,14 @@ def level_modularity(spark: SparkSession, tables_dir: str, out_dir: str | None =
         rows.append((r.level, float(r.q), L.standard_modularity(membership, input_edges), int(r.communities),
                      r.passes, ",".join(str(x) for x in r.moves_per_pass)))
     return spark.createDataFrame(rows, "level int, q double, modularity double, communities bigint, passes int, moves_per_pass string")
+
+
+def community_sizes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per final community: member input vertices, internal weight and total degree, largest first."""
+    job = run_community_job(spark, _edges(spark, tables_dir), out_dir)
+    membership = _membership_from_saved(spark, job)
+    members = membership.groupBy("community").agg(F.count(F.lit(1)).alias("vertices"))
+    top = read_level_vertices(spark, job.out_dir, job.levels[-1].level).groupBy("community").agg(
+        F.sum("internal_weight").alias("internal_weight"),
+        F.sum(F.col("node_weight") + F.col("internal_weight")).alias("total_degree"))
+    return members.join(top, "community").select("community", "vertices", "internal_weight", "total_degree")

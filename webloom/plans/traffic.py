@@ -82,6 +82,13 @@ def top_ips_per_window(spark: SparkSession, tables_dir: str, k: int = 10, interv
     return T.top_ips(windowed, k, by=["window_start"])
 
 
+def keyword_pv_hourly(spark: SparkSession, tables_dir: str, interval: str = HOUR) -> DataFrame:
+    """Page views per non-empty search keyword and hour of logged time (which searches rise when)."""
+    parsed = _parsed(spark, tables_dir)
+    windowed = parsed.withColumn("window_start", T.floor_to(F.col("logged_at"), interval))
+    return T.pv_by_keyword(windowed, by=["window_start"]).select("window_start", "keyword", "pv")
+
+
 def unique_visitors_hourly_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.hourly_unique_visitors(_parsed(spark, tables_dir))
 

@@ -98,3 +98,7 @@ SELECT * FROM r WHERE reason IS NOT NULL"""
 UNIQUE_VISITORS_HOURLY_EXACT = COUNTED_PARSED + """
 SELECT date_trunc('hour', logged_at) AS hour_start, count(DISTINCT ip) AS uv
 FROM parsed WHERE logged_at IS NOT NULL GROUP BY ALL"""
+
+KEYWORD_PV_HOURLY = COUNTED_PARSED + """
+SELECT date_trunc('hour', logged_at) AS window_start, keyword, count(*) AS pv
+FROM parsed WHERE logged_at IS NOT NULL AND keyword <> '' GROUP BY ALL"""
