@@ -26,6 +26,8 @@ HOUR = "1 hour"
 REPORT_SCHEMA = "batch_start timestamp, report string, key string, pv bigint, batch_id bigint"
 HOURS_SCHEMA = "hour_start timestamp, pv bigint, batch_id bigint"
 LATE_SCHEMA = "file_name string, arrived_at timestamp, line string, hour_start timestamp, batch_id bigint"
+STATE_SCHEMA = "hour_start timestamp, pv bigint"
+CLOCK_SCHEMA = "newest timestamp"
 
 
 def log_file_stream(spark: SparkSession, watch_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -95,27 +97,67 @@ def read_stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     return parts.groupBy("batch_start", "report", "key").agg(F.sum("pv").alias("pv"))
 
 
+def _latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Largest ``batch_id=<k>`` folder under ``path`` with k < batch_id (None when there is none)."""
+    if not _exists(spark, path):
+        return None
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch_id="):
+            k = int(name.split("=", 1)[1])
+            if k < batch_id:
+                found.append(k)
+    return max(found) if found else None
+
+
 def hourly_pv_stream(spark: SparkSession, watch_path: str, out_dir: str, checkpoint_dir: str,
                      trigger: dict | None = None, allowed_lateness_hours: int = 2,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start page views per hour of logged time, setting aside lines that arrive too late.
 
-    A line is on time when it arrives at most ``allowed_lateness_hours`` after its hour ends.  On-time
-    lines add to their hour's counts (``<out_dir>/hours``); late lines go to the side output
-    ``<out_dir>/late`` with their hour.  An hour's counts are final once the newest arrival is past
-    its lateness deadline; :func:`read_hourly_pv` gives the counts so far.
+    A line is on time when it arrives at most ``allowed_lateness_hours`` after its hour ends, and
+    late otherwise (late lines go to the side output ``<out_dir>/late``).  Per-hour state -- the
+    on-time count of every hour still open -- lives in ``<out_dir>/state/batch_id=<n>``: each
+    micro-batch adds its counts to the previous state, moves the hours whose deadline has passed
+    (by the newest arrival seen so far) to the final output ``<out_dir>/hours`` and keeps the rest.
+    Everything a batch writes is keyed by its id, so a retried batch replaces its own output and a
+    restart from the checkpoint continues from the last committed state.
     """
-    lateness = F.expr(f"INTERVAL {int(allowed_lateness_hours) + 1} HOURS")
+    deadline = F.expr(f"INTERVAL {int(allowed_lateness_hours) + 1} HOURS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         lines = T.log_fields(new_deliveries(batch, out_dir, batch_id)).where(F.col("logged_at").isNotNull())
         timed = lines.withColumn("hour_start", T.floor_to(F.col("logged_at"), HOUR)).withColumn(
-            "late", F.col("arrived_at") > F.col("hour_start") + lateness).persist()
-        timed.where(~F.col("late")).groupBy("hour_start").agg(F.count(F.lit(1)).alias("pv")).write.mode(
-            "overwrite").parquet(f"{out_dir}/hours/batch_id={batch_id}")
+            "late", F.col("arrived_at") > F.col("hour_start") + deadline).persist()
         timed.where(F.col("late")).select("file_name", "arrived_at", "line", "hour_start").write.mode(
             "overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
+        counts = timed.where(~F.col("late")).groupBy("hour_start").agg(F.count(F.lit(1)).alias("pv"))
+
+        prev = _latest_batch_before(spark, f"{out_dir}/state", batch_id)
+        newest = batch.agg(F.max("arrived_at").alias("t")).first()["t"]
+        if prev is not None:
+            state = spark.read.schema(STATE_SCHEMA).parquet(f"{out_dir}/state/batch_id={prev}")
+            seen = spark.read.schema(CLOCK_SCHEMA).parquet(f"{out_dir}/clock/batch_id={prev}").first()
+            if seen is not None and seen["newest"] is not None and (newest is None or seen["newest"] > newest):
+                newest = seen["newest"]
+            merged = state.select("hour_start", "pv").unionByName(counts).groupBy("hour_start").agg(
+                F.sum("pv").alias("pv"))
+        else:
+            merged = counts
+        spark.createDataFrame([(newest,)], CLOCK_SCHEMA).write.mode("overwrite").parquet(
+            f"{out_dir}/clock/batch_id={batch_id}")
+        closed = (F.col("hour_start") + deadline < F.lit(newest)) if newest is not None else F.lit(False)
+        merged = merged.withColumn("_closed", closed).persist()
+        merged.where("_closed").select("hour_start", "pv").write.mode("overwrite").parquet(
+            f"{out_dir}/hours/batch_id={batch_id}")
+        merged.where(~F.col("_closed")).select("hour_start", "pv").write.mode("overwrite").parquet(
+            f"{out_dir}/state/batch_id={batch_id}")
+        merged.unpersist()
         timed.unpersist()
         batch.unpersist()
 
@@ -124,8 +166,13 @@ def hourly_pv_stream(spark: SparkSession, watch_path: str, out_dir: str, checkpo
 
 
 def read_hourly_pv(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``hour_start, pv, late`` per hour that has any line so far."""
-    on_time = spark.read.schema(HOURS_SCHEMA).parquet(f"{out_dir}/hours").groupBy("hour_start").agg(F.sum("pv").alias("pv"))
+    """``hour_start, pv, late`` per hour that has any line so far (closed hours plus open state)."""
+    closed = spark.read.schema(HOURS_SCHEMA).parquet(f"{out_dir}/hours").select("hour_start", "pv")
+    last = _latest_batch_before(spark, f"{out_dir}/state", 1 << 62)
+    if last is not None:
+        open_hours = spark.read.schema(STATE_SCHEMA).parquet(f"{out_dir}/state/batch_id={last}")
+        closed = closed.unionByName(open_hours.select("hour_start", "pv"))
+    on_time = closed.groupBy("hour_start").agg(F.sum("pv").alias("pv"))
     late = spark.read.schema(LATE_SCHEMA).parquet(f"{out_dir}/late").groupBy("hour_start").agg(F.count(F.lit(1)).alias("late"))
     j = on_time.join(late, "hour_start", "full_outer")
     zero = F.lit(0).cast("bigint")
