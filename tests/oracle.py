@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL over a copy of the tables."""
+"""Comparing Spark results with expected-result SQL run by DuckDB over a copy of the tables."""
 
 import datetime
 import decimal

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the click-through feature pipeline over the raw tables."""
+"""Expected-result SQL (DuckDB dialect) for the click-through feature pipeline over the raw tables."""
 
 _SIDES = """
 qt AS (SELECT query_id AS id, list_filter(string_split(min(tokens), '|'), lambda x: x <> '') AS tokens FROM query_tokens GROUP BY 1),

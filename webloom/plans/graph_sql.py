@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the graph primitives over the raw edge-list tables."""
+"""Expected-result SQL (DuckDB dialect) for the graph primitives over the raw edge-list tables."""
 
 _TOKENS = """
 tok AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the shop-listing tables over the raw category and page tables."""
+"""Expected-result SQL (DuckDB dialect) for the shop-listing tables over the raw category and page tables."""
 
 CATEGORY_LEVELS = """
 SELECT category_id, any_value(class_one) AS class_one, any_value(class_two) AS class_two,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each traffic report returns.
+"""Expected-result SQL (DuckDB dialect) stating what each traffic report returns.
 
 Written independently of the Spark code, over the raw ``weblog_lines`` table; the tests run both
 and compare.  ``COUNTED_PARSED`` is the shared prefix: first deliveries, fields and referrals.
