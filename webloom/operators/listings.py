@@ -49,16 +49,21 @@ def search_requests(categories: DataFrame, pages: int = 5, base_url: str = DEFAU
     return with_pages.select("category_id", F.col("page_no").cast("int").alias("page_no"), "query", url.alias("url"))
 
 
+def _configs(pages: DataFrame, *extra: str) -> DataFrame:
+    """Config text of every stored page row that has a config line (copies not yet removed)."""
+    has = F.col("html").rlike(CONFIG_LINE)
+    rest = F.regexp_extract(F.col("html"), CONFIG_LINE, 1)
+    config = rest.substr(F.lit(1), F.length(rest) - 1)
+    return pages.where(has).select("page_id", *extra, config.alias("config"))
+
+
 def page_configs(pages: DataFrame) -> DataFrame:
     """``page_id, config``: the embedded JSON text of each page that has a config line.
 
-    Pages stored twice (equal page_id) count once.
+    Pages stored twice (equal page_id) count once.  Copies are identical, so they are removed
+    after extraction: only the config text is shuffled, never the whole page.
     """
-    unique = pages.dropDuplicates(["page_id"])
-    has = F.col("html").rlike(CONFIG_LINE)
-    rest = F.regexp_extract(F.col("html"), CONFIG_LINE, 1)
-    config = rest.substr(F.lit(1), F.length(rest) - 1)
-    return unique.where(has).select("page_id", config.alias("config"))
+    return _configs(pages).dropDuplicates(["page_id"])
 
 
 def _first(arr: Column) -> Column:
@@ -66,10 +71,12 @@ def _first(arr: Column) -> Column:
 
 
 def listing_items(pages: DataFrame) -> DataFrame:
-    """One row per listed item with its page position; pages with unreadable JSON give none."""
-    unique = pages.dropDuplicates(["page_id"])
-    configs = page_configs(unique).join(
-        unique.select("page_id", "crawl_date", "class_one", "class_two", "class_three"), "page_id")
+    """One row per listed item with its page position; pages with unreadable JSON give none.
+
+    Every stored row is parsed where it lies; copies of a page (equal page_id) yield identical
+    items, which are removed by (page_id, pos) afterwards, so only the extracted fields shuffle.
+    """
+    configs = _configs(pages, "crawl_date", "class_one", "class_two", "class_three")
     parsed = configs.select("*", F.from_json("config", AUCTION_SCHEMA).alias("_j"))
     items = parsed.select("page_id", "crawl_date", "class_one", "class_two", "class_three",
                           F.posexplode(F.col("_j.mods.itemlist.data.auctions")).alias("pos", "it"))
@@ -84,13 +91,13 @@ def listing_items(pages: DataFrame) -> DataFrame:
         card["isTmall"].alias("is_tmall"), card["sellerCredit"].alias("seller_credit"),
         _first(card["description"]).alias("score_desc"), _first(card["service"]).alias("score_service"),
         _first(card["delivery"]).alias("score_delivery"),
-    )
+    ).dropDuplicates(["page_id", "pos"])
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """Pages that have a config line whose JSON does not parse (``page_id, crawl_date``)."""
-    bad = page_configs(pages).where(F.get_json_object("config", "$").isNull()).select("page_id")
-    return bad.join(pages.select("page_id", "crawl_date").dropDuplicates(["page_id"]), "page_id")
+    bad = _configs(pages, "crawl_date").where(F.get_json_object("config", "$").isNull())
+    return bad.select("page_id", "crawl_date").dropDuplicates(["page_id"])
 
 
 def missing_fields(items: DataFrame) -> Column:

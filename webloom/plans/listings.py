@@ -98,8 +98,9 @@ def listings_extraction(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def store_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current record per store, merged from every crawl's valid items (latest row wins)."""
-    pages = search_pages(spark, tables_dir).dropDuplicates(["page_id"])
+    pages = search_pages(spark, tables_dir)
     valid = LI.split_valid_items(LI.listing_items(pages))[0]
-    with_fetch = valid.join(pages.select("page_id", "fetched_at"), "page_id")
+    fetched = pages.select("page_id", "fetched_at").dropDuplicates(["page_id"])
+    with_fetch = valid.join(fetched, "page_id")
     snapshot = LI.merge_store_snapshot(None, LI.summarise_stores(LI.store_rows(with_fetch)))
     return snapshot.drop("seen_key")
