@@ -54,7 +54,7 @@ def prepare(spark: SparkSession, tables_dir: str, encode: bool = True, name: str
     pairs = cuts.cut(FE.instance_feature_counts(occurrences))
     prep = Prepared(cuts, numbered, enriched, occurrences, pairs)
     if encode:
-        prep.dictionary = cuts.cut(FE.feature_dictionary(pairs, cuts))
+        prep.dictionary = FE.feature_dictionary(pairs, cuts)
         prep.dictionary_size = prep.dictionary.count()
         prep.encoded = cuts.cut(FE.encode_instances(pairs, prep.dictionary))
     return prep
