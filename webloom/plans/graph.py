@@ -86,7 +86,7 @@ def louvain_first_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = G.initial_communities(merged)
     m = int(state.agg(F.sum("node_weight")).first()[0] or 0)
     moved = L.best_moves(L.move_gains(state, L.neighbour_communities(state, merged), m), cycle=1)
-    return moved.select("id", F.col("id").alias("from_community"),
+    return moved.where("has_neighbours").select("id", F.col("id").alias("from_community"),
                         F.col("new_community").alias("to_community"), F.col("changed").alias("moved"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from webloom.functions.ipv4 import ipv4_to_id
 from webloom.sources.tables import read_table, spread_small_input
 
-WS = " \t\r\n"
 INTEGER = r"^-?[0-9]+$"
 
 
