@@ -34,6 +34,7 @@ def _lines(spark, rows):
 
 
 def test_edge_line_rules(spark):
+    # made-up edge lines, malformed ones included, for the test
     acc, rej = parse_edge_lines(_lines(spark, [
         "1 2", "1 2 5", "7", "1 2 3 4", " 3 4 \r", "1\t2", "1  2", "# c", "", "1 2 x", "1 2 2.5",
         "-4 5", "99999999999999999999 1",
@@ -43,6 +44,7 @@ def test_edge_line_rules(spark):
 
 
 def test_ipv4_rules_and_round_trip(spark):
+    # made-up traffic edges between invented addresses, for the test
     acc, rej = parse_ip_edge_lines(_lines(spark, [
         "192.168.0.11 255.255.255.255", "010.000.001.002 1.2.3.4 7", "::1 1.2.3.4", "1.2.3 1.2.3.4",
         "1.2.3.256 1.2.3.4", "host.example 1.2.3.4", "1.2.3.4 1.2.3.5 -",

@@ -39,6 +39,7 @@ def test_url_quoting_of_levels(spark):
 
 
 def _page(spark, items_json):
+    # made-up search page around made-up items, for the test
     html = "<script>\n    g_page_config_backup = {};\n    g_page_config = {\"mods\":{\"itemlist\":{\"data\":{\"auctions\":[" + \
         ",".join(items_json) + "]}}}};\n</script>"
     return spark.createDataFrame([(1, "a", "b", "c", "d", 0, "2026-03-02", html)],

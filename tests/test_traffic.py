@@ -68,6 +68,7 @@ def _lines(spark, rows):
 
 
 def test_odd_lines_parse_without_failing(spark):
+    # made-up access-log lines, malformed ones included, for the test
     lines = _lines(spark, [
         "garbage",
         "",
