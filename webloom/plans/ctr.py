@@ -48,7 +48,11 @@ def _enrich(log: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
 
 def prepare(spark: SparkSession, tables_dir: str, encode: bool = True, name: str = "ctr") -> Prepared:
     cuts = TableCuts(spark, name)
-    numbered = cuts.cut(FE.number_rows(ad_log(spark, tables_dir)))
+    numbered = FE.number_rows(ad_log(spark, tables_dir))
+    if encode:
+        # later steps join back to the rows by id, so the ids must be fixed in a table; without
+        # encoding they are only read once, inside the per-instance counts written below
+        numbered = cuts.cut(numbered)
     enriched = _enrich(numbered, _sides(spark, tables_dir))
     occurrences = FE.feature_occurrences(enriched)
     pairs = cuts.cut(FE.instance_feature_counts(occurrences))
