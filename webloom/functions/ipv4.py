@@ -13,10 +13,13 @@ def ipv4_to_id(text: Column) -> Column:
 
     Leading zeros are allowed (``010.000.001.002`` is 10.0.1.2); host names and IPv6 give NULL.
     """
-    octets = F.transform(F.split(text, r"\."), lambda o: o.cast("bigint"))
-    in_range = F.forall(octets, lambda o: o <= 255)
-    packed = F.aggregate(octets, F.lit(0).cast("bigint"), lambda acc, o: acc * 256 + o)
-    return F.when(text.rlike(DOTTED_QUAD) & in_range, packed)
+    parts = F.split(text, r"\.")
+    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
+    in_range = octets[0] <= 255
+    for o in octets[1:]:
+        in_range = in_range & (o <= 255)
+    packed = ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3]
+    return F.when(text.rlike(DOTTED_QUAD), F.when(in_range, packed))
 
 
 def id_to_ipv4(ident: Column) -> Column:

@@ -21,8 +21,9 @@ def _strip(col: Column) -> Column:
     return F.regexp_replace(col, "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
 
 
-def _tokens(line: Column) -> Column:
-    return F.transform(F.split(_strip(line), " "), _strip)
+def _pieces(line: Column) -> Column:
+    """The stripped line split at single spaces (each piece is stripped when it is read)."""
+    return F.split(_strip(line), " ")
 
 
 def _integer(tok: Column) -> Column:
@@ -33,11 +34,11 @@ def _integer(tok: Column) -> Column:
 def _parse(lines: DataFrame, endpoint, on_bad: str = "drop") -> tuple[DataFrame, DataFrame]:
     if on_bad not in ("drop", "self_loop"):
         raise ValueError("on_bad must be 'drop' or 'self_loop'")
-    toks = lines.select("*", _tokens(F.col("line")).alias("_t"))
+    toks = lines.select("*", _pieces(F.col("line")).alias("_t"))
     n = F.size("_t")
-    src = endpoint(F.get("_t", 0))
-    dst = endpoint(F.get("_t", 1))
-    weight = F.when(n == 2, F.lit(1).cast("bigint")).otherwise(_integer(F.get("_t", 2)))
+    src = endpoint(_strip(F.get("_t", 0)))
+    dst = endpoint(_strip(F.get("_t", 1)))
+    weight = F.when(n == 2, F.lit(1).cast("bigint")).otherwise(_integer(_strip(F.get("_t", 2))))
     parsed = toks.select(
         "*",
         F.when(n.isin(2, 3), src).alias("src"),
