@@ -23,7 +23,12 @@ def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFra
     one row group is read by one task; the per-row parsing that follows (regexes, JSON) would then
     run on one core, so its rows are dealt round-robin to ``parallelism`` partitions first.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (remote clients) cannot report splits; leave the scan as is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
