@@ -32,33 +32,34 @@ def engine_param(host: Column, engines: Mapping[str, str] = DEFAULT_ENGINES) ->
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def keyword_of(ref: Column, param: Column) -> Column:
-    """Value of the first ``param=`` piece of the query string, up to the next '='; '' if none.
+def keyword_of(ref: Column, host: Column, engines: Mapping[str, str] = DEFAULT_ENGINES) -> Column:
+    """Value of the first ``param=`` piece of the query string, up to the next '=' or '&'; '' if none.
 
-    No decoding, trimming or case folding: keywords are compared byte for byte.
+    The query string is the text after the first '?'; pieces are separated by '&'.  One literal
+    pattern per known engine, so each compiles once.  No decoding, trimming or case folding:
+    keywords are compared byte for byte.  NULL for hosts that are not known engines.
     """
     has_query = F.instr(ref, "?") > 0
-    query_string = ref.substr(F.instr(ref, "?") + 1, F.lit(1 << 30))
-    prefix = F.concat(param, F.lit("="))
-    matches = F.filter(F.split(query_string, "&"), lambda piece: piece.startswith(prefix))
-    first = F.get(matches, 0)
-    value = F.substring_index(first.substr(F.length(prefix) + 1, F.lit(1 << 30)), "=", 1)
-    return F.when(param.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.when(has_query, value), F.lit(""))
-    )
+    query_string = F.when(has_query, ref.substr(F.instr(ref, "?") + 1, F.lit(1 << 30))).otherwise(F.lit(""))
+    expr = None
+    for name, param in engines.items():
+        pattern = r"(?:^|&)\Q" + param + r"=\E([^&=]*)"
+        value = F.regexp_extract(query_string, pattern, 1)
+        cond = host == F.lit(name)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr.otherwise(F.lit(None).cast("string"))
 
 
 def with_referral(df, engines: Mapping[str, str] = DEFAULT_ENGINES, referrer_col: str = "referrer"):
     """Add ``engine`` and ``keyword`` columns computed from a referrer column.
 
-    Host and keyword parameter are materialised as columns first, so each is computed once per row.
+    The host is materialised as a column first, so it is computed once per row.
     """
     ref = F.col(referrer_col)
     step = df.select("*", referrer_host(ref).alias("_host"))
-    step = step.select("*", engine_param(F.col("_host"), engines).alias("_param"))
-    param = F.col("_param")
+    host = F.col("_host")
     return step.select(
         *df.columns,
-        F.when(param.isNotNull(), F.col("_host")).alias("engine"),
-        keyword_of(ref, param).alias("keyword"),
+        F.when(engine_param(host, engines).isNotNull(), host).alias("engine"),
+        keyword_of(ref, host, engines).alias("keyword"),
     )
