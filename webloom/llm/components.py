@@ -1,0 +1,31 @@
+"""Connected components of a graph that is stored as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from webloom.session import TableCuts
+
+
+def connected_components(edges: DataFrame, cuts: TableCuts) -> DataFrame:
+    """``node, component`` for every end of the edges ``a, b``; a component is named by its smallest node.
+
+    Each pass joins every node to its smallest neighbour and keeps the edges that still link different nodes, so
+    the graph at least halves.  Passes are written as tables; only the number of edges left reaches the driver.
+    """
+    edges = cuts.cut(edges.select("a", "b").where("a <> b").distinct())
+    nodes, passes = None, []
+    while not edges.isEmpty():
+        both = edges.select("a", "b").union(edges.select("b", "a"))
+        joined = cuts.cut(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")))
+        passes.append(joined)
+        left, right = joined.select("a", F.col("to").alias("_x")), joined.select(F.col("a").alias("b"), F.col("to").alias("_y"))
+        edges = cuts.cut(edges.join(left, "a").join(right, "b").select(F.col("_x").alias("a"), F.col("_y").alias("b")).where("a <> b").distinct())
+    for joined in passes:
+        if nodes is None:
+            nodes = joined.select(F.col("a").alias("node"), F.col("to").alias("component"))
+        else:
+            nodes = (nodes.join(joined.select(F.col("a").alias("component"), "to"), "component", "left")
+                     .select("node", F.coalesce("to", "component").alias("component")))
+    return nodes if nodes is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
