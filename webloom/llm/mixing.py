@@ -57,6 +57,8 @@ def fill(counts: dict[int, int], words: int) -> dict[int, int]:
         more = min(counts[size] - taken[size], max(0, left - KNAPSACK_WORDS) // size)
         taken[size] += more
         left -= more * size
+        if taken[size] < counts[size]:
+            break
     reach, mask, steps = 1, (1 << (left + 1)) - 1, []  # bit s: documents chosen so far can have s words
     for size in sorted(taken):
         spare, bundle = min(counts[size] - taken[size], left // size), 1
