@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ BUCKET_TEXTS = 4096
 SKETCH = 128
 #: Sketches of sets at the threshold differ more than this allows about once in 10^8 pairs.
 SKETCH_SIMILARITY = 0.6
+#: Bits that tell which texts may have a partner, before whole texts are exchanged; with many more texts than bits
+#: the filter lets all pass, and the join that follows decides alone.
+FILTER_BITS = 1 << 23
 #: Texts and set elements that are compared exactly at once.
 BLOCK_TEXTS, BLOCK_ELEMENTS = 1024, 1 << 20
 
@@ -140,6 +144,16 @@ def _block_pairs(blocks: str, block: str) -> Column:
         F.least(other, F.col(block)).alias("i"), F.greatest(other, F.col(block)).alias("j"))))
 
 
+def _filter(keys: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` bits, of which those are set that a ``text_key`` of ``keys`` falls on."""
+    bit = F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS))
+    words = keys.select((bit / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(text_key), 64) as int))").alias("bits"))
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, bits in words.groupBy("word").agg(F.bit_or("bits")).collect():
+        table[word] = bits
+    return table
+
+
 def _candidates(found: DataFrame, cuts: TableCuts) -> DataFrame:
     """Edges ``a, b`` that connect all texts whose sketches are alike and which some path brought together."""
     edges = []
@@ -220,8 +234,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = (members.join(members.groupBy("component").agg(blocks.alias("_blocks")), "component")
                .select(F.col("node").alias("text_key"), F.coalesce("first_id", F.lit(0)).alias("_id"), "component", "_blocks",
                        F.pmod(F.xxhash64("node"), "_blocks").cast("int").alias("block")))
+    told = docs.sparkSession.sparkContext.broadcast(_filter(members))
+
+    @F.pandas_udf("boolean")
+    def may_have_partner(hashes: pd.Series) -> pd.Series:
+        place = hashes.to_numpy() % FILTER_BITS
+        return pd.Series(told.value[place // 64] >> (place % 64) & 1 == 1)
+
     whole = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
-    whole = whole.withColumn("text_key", F.unhex(F.md5("_text"))).join(members, ["text_key", "_id"])
+    whole = whole.withColumn("text_key", F.unhex(F.md5("_text"))).where(may_have_partner(F.xxhash64("text_key")))
+    whole = whole.join(members, ["text_key", "_id"])
 
     def sets(batches):
         for part in slices(batches, "_text"):
@@ -238,12 +260,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                      .repartition("pair").sortWithinPartitions("pair").mapInArrow(_compare_sets, "a binary, b binary, links bigint"))
     links = exact.groupBy(F.col("b").alias("text_key")).agg(F.sum("links").alias("n_links"))
     classes = connected_components(exact, cuts).select(F.col("node").alias("text_key"), "component")
-    told = cuts.cut(found.select("text_key", "first_id", "n_copies").join(links, "text_key", "left").join(classes, "text_key", "left")
+    named = cuts.cut(found.select("text_key", "first_id", "n_copies").join(links, "text_key", "left").join(classes, "text_key", "left")
                     .select("text_key", "first_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                             F.coalesce("component", "text_key").alias("component")))
-    heads = told.groupBy("component").agg(F.min(F.struct("first_id", "text_key")).alias("_head"))
-    told = told.join(heads, "component").select("text_key", "n_links", "n_copies", "_head")
-    return rows.select("doc_id", "text_key").join(told, "text_key").select(
+    heads = named.groupBy("component").agg(F.min(F.struct("first_id", "text_key")).alias("_head"))
+    named = named.join(heads, "component").select("text_key", "n_links", "n_copies", "_head")
+    return rows.select("doc_id", "text_key").join(named, "text_key").select(
         "doc_id", "text_key", F.col("_head.first_id").alias("class_id"), "n_links", "n_copies",
         (F.col("doc_id").eqNullSafe(F.col("_head.first_id")) & (F.col("text_key") == F.col("_head.text_key"))).alias("keeper"))
 
