@@ -38,6 +38,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each ``key`` from batches sorted by it."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
+        keys = table.column(key).to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for start, stop in zip(edges, edges[1:]):
+            yield table.slice(start, stop - start)
+        held = table.slice(edges[-1])
+    if held is not None and held.num_rows:
+        yield held
+
+
 class Words:
     """The words of some texts: what stands between spaces, tabs and line breaks.
 

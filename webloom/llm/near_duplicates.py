@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webloom.llm.arrow import Words, mix, slices, texts, windows
+from webloom.llm.arrow import Words, groups, mix, slices, texts, windows
 from webloom.llm.components import connected_components
 from webloom.session import TableCuts
 
@@ -94,21 +94,6 @@ def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(work, StructType([*rows.schema.fields[:2], *StructType.fromDDL(fields)]))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each ``key`` from batches sorted by it."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-        keys = table.column(key).to_numpy()
-        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
-        for start, stop in zip(edges, edges[1:]):
-            yield table.slice(start, stop - start)
-        held = table.slice(edges[-1])
-    if held is not None and held.num_rows:
-        yield held
-
-
 def _roots(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each of ``n`` items the first item it is linked to, directly or not; ``alike(i, others)`` compares."""
     root, rest = np.arange(n), np.arange(n)
@@ -124,7 +109,7 @@ def _roots(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray
 
 
 def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in _groups(batches, "path"):
+    for group in groups(batches, "path"):
         names = group.column("text_key").to_pylist()
         sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
 
@@ -184,7 +169,7 @@ def _candidates(found: DataFrame, cuts: TableCuts) -> DataFrame:
 
 def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact links inside a block of texts, or between two blocks: per text their number, and an edge to its first."""
-    for group in _groups(batches, "pair"):
+    for group in groups(batches, "pair"):
         names = group.column("text_key").to_pylist()
         rows = sorted({name: i for i, name in enumerate(names)}.values())  # a repeated row is the same text
         if len(rows) < 2:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webloom.llm import hamming, mixing, near_duplicates, packing, personal_data, quality, sharding, token_counts, token_files
+from webloom.llm import hamming, mixing, near_duplicates, packing, personal_data, quality, sharding, substrings, token_counts, token_files
 from webloom.session import scratch_dir
 from webloom.sources.tables import read_table
 
@@ -31,6 +31,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that start earlier in the corpus."""
+    left = substrings.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents into token files, read these back and sum up each document's ids."""
     path = scratch_dir(spark, "token-files") + "/tokens"
