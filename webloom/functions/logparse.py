@@ -17,7 +17,7 @@ LOGGED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def _split_dropping_trailing_empties(text: Column, sep_char: str) -> Column:
     """``split`` on one literal character, with trailing empty pieces removed."""
-    trimmed = F.regexp_replace(text, "[" + sep_char + "]+$", "")
+    trimmed = F.regexp_replace(text, "[" + sep_char + "]+\\z", "")
     return F.split(trimmed, "[" + sep_char + "]")
 
 

@@ -19,7 +19,7 @@ DEFAULT_ENGINES: dict[str, str] = {
 
 def referrer_host(ref: Column) -> Column:
     """Third '/'-separated piece of the referrer (``http:``, ``''``, host, ...)."""
-    trimmed = F.regexp_replace(ref, "/+$", "")
+    trimmed = F.regexp_replace(ref, r"/+\z", "")
     return F.get(F.split(trimmed, "/"), 2)
 
 
@@ -40,7 +40,7 @@ def keyword_of(ref: Column, host: Column, engines: Mapping[str, str] = DEFAULT_E
     keywords are compared byte for byte.  NULL for hosts that are not known engines.
     """
     has_query = F.instr(ref, "?") > 0
-    query_string = F.when(has_query, ref.substr(F.instr(ref, "?") + 1, F.lit(1 << 30))).otherwise(F.lit(""))
+    query_string = F.when(has_query, F.call_function("substring", ref, F.instr(ref, "?") + 1)).otherwise(F.lit(""))
     expr = None
     for name, param in engines.items():
         pattern = r"(?:^|&)\Q" + param + r"=\E([^&=]*)"

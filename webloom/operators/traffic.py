@@ -150,11 +150,12 @@ def hourly_unique_visitors(fields: DataFrame, lg_config_k: int = 12) -> DataFram
     """Distinct client IPs per hour of logged time, estimated with a mergeable HLL sketch.
 
     The sketch is exact-in-practice for small hours (it keeps a coupon list until it fills) and
-    within about 2% at lgConfigK 12 otherwise; per-hour sketches can be merged into days.
+    within about 2% at lgConfigK 12 otherwise.  It skips empty strings, so each IP goes in behind a
+    fixed character, which counts lines without an IP as one visitor.  Per-hour sketches can be merged into days.
     """
     timed = _key_rows(fields.withColumn("hour_start", floor_to(F.col("logged_at"), "1 hour")), ["hour_start", "ip"])
     return timed.groupBy("hour_start").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("ip"), lg_config_k)).alias("uv")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "ip"), lg_config_k)).alias("uv")
     )
 
 

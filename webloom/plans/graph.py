@@ -125,7 +125,7 @@ class CommunityJob:
 
 
 def run_community_job(spark: SparkSession, edges: DataFrame, out_dir: str | None = None,
-                      variant: str = G.OUTLINK, min_progress: int = 2000, progress_counter: int = 2) -> CommunityJob:
+                      variant: str = G.OUTLINK) -> CommunityJob:
     """Multi-level Louvain with every level and the cumulative Q history written to ``out_dir``."""
     out_dir = out_dir or scratch_dir(spark, "communities")
     history: list[tuple[int, float]] = []
@@ -135,7 +135,7 @@ def run_community_job(spark: SparkSession, edges: DataFrame, out_dir: str | None
         history.append((res.level, res.q))
         write_q_history(spark, history, out_dir)
 
-    levels = L.louvain(edges, min_progress, progress_counter, variant, on_level=save)
+    levels = L.louvain(edges, variant, on_level=save)
     return CommunityJob(out_dir, levels, history)
 
 
@@ -191,4 +191,4 @@ def community_sizes(spark: SparkSession, tables_dir: str, out_dir: str | None =
     top = read_level_vertices(spark, job.out_dir, job.levels[-1].level).groupBy("community").agg(
         F.sum("internal_weight").alias("internal_weight"),
         F.sum(F.col("node_weight") + F.col("internal_weight")).alias("total_degree"))
-    return members.join(top, "community").select("community", "vertices", "internal_weight", "total_degree")
+    return members.join(top, "community").select("community", "vertices", "internal_weight", "total_degree").orderBy(F.desc("vertices"), "community")

@@ -14,21 +14,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits than that.
-
-    A large input is already read by many tasks and is returned unchanged.  A small input stored as
-    one row group is read by one task; the per-row parsing that follows (regexes, JSON) would then
-    run on one core, so its rows are dealt round-robin to ``parallelism`` partitions first.
-    """
-    try:
-        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without a local SparkContext (remote clients) cannot report splits; leave the scan as is
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)

@@ -57,7 +57,7 @@ def new_deliveries(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     firsts = first_delivery(batch)
     ledger = f"{out_dir}/files"
     if _exists(spark, ledger):
-        seen = spark.read.parquet(ledger).where(F.col("batch_id") < batch_id).select("file_name")
+        seen = spark.read.schema("file_name string, batch_id bigint").parquet(ledger).where(F.col("batch_id") < batch_id).select("file_name")
         firsts = firsts.join(seen, "file_name", "left_anti")
     firsts.select("file_name").distinct().write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
     return firsts
