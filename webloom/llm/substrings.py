@@ -1,15 +1,18 @@
 """Removing passages that repeat: every byte that a long string covers which also starts earlier in the corpus.
 
 Two equal strings of ``WIDTH`` bytes hold the same anchor: of the shorter runs of bytes inside, the one with the
-smallest hash.  Anchors that occur once cannot lie in a repeated string.  Around the others the texts' contexts are
-brought together by anchor; equal contexts are settled at once, and the suffixes of all different ones are sorted, so
-that equal strings stand side by side and all but the first to start can be told.  A second look at each document
-removes what its repeated strings cover.
+smallest hash.  Anchors that occur once cannot lie in a repeated string.  Around the others the places where they occur
+are brought together by anchor, with the text there only if it differs between places.  Equal contexts are settled at
+once, first inside each task and then among all.  Of those that differ, the pieces with strings in common are sorted by
+suffix, so that equal strings stand side by side and all but the first to start can be told.  A second look at each
+document removes what its repeated strings cover.
+
+Contexts count as equal if their anchors and they themselves have equal 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webloom.llm.arrow import groups, mix, slices
+from webloom.llm.arrow import groups, mix, slices, whole_groups
 from webloom.llm.suffix_array import suffix_array
 from webloom.session import TableCuts
 
@@ -32,24 +35,35 @@ FILTER_BITS = 26
 SORTED_BYTES = 1 << 17
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_OF_CONTEXT = mix(np.arange(257, 513, dtype=np.uint64))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor its hash, the first string start that it is the anchor of, and the number of such starts.
-
-    ``bounds`` are where the texts in ``data`` begin, and its end; strings stay in one text.
-    """
-    n = len(data)
-    if n < WIDTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base and their inverses."""
     power, inverse = np.full(n, _BASE), np.full(n, _INVERSE)
-    power[0] = inverse[0] = 1
-    np.cumprod(power, out=power)
-    np.cumprod(inverse, out=inverse)
+    power[:1] = inverse[:1] = 1
+    return np.cumprod(power, out=power), np.cumprod(inverse, out=inverse)
+
+
+def _hashes(data: np.ndarray, width: int, power: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+    """A hash of each run of ``width`` bytes."""
     total = np.append(np.uint64(0), np.cumsum(_BYTE[data] * power))
-    hashes = mix((total[ANCHOR:] - total[:-ANCHOR]) * inverse[: n - ANCHOR + 1])
+    return mix((total[width:] - total[:-width]) * inverse[: len(data) - width + 1])
+
+
+def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor its hash, that of its context, the first string start it is the anchor of, and their number.
+
+    ``bounds`` are where the texts in ``data`` begin, and its end; strings stay in one text.  The context is what the
+    anchor's strings cover.
+    """
+    none = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(data) < WIDTH:
+        return none
+    power, inverse = _powers(len(data))
+    hashes = _hashes(data, ANCHOR, power, inverse)
     least = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
     for step in (1, 2, 4, 8, 16, 32):
         least = np.minimum(least[:-step], least[step:])
@@ -57,9 +71,12 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     start = np.flatnonzero(text[: len(at)] == text[WIDTH - 1 :])
     if not len(start):
-        return np.zeros(0, np.uint64), start, start
+        return none
     new = np.flatnonzero(np.append(True, (at[start][1:] != at[start][:-1]) | (np.diff(start) != 1)))
-    return hashes[at[start[new]]], start[new], np.diff(np.append(new, len(start)))
+    first, count = start[new], np.diff(np.append(new, len(start)))
+    total = np.append(np.uint64(0), np.cumsum(_BYTE_OF_CONTEXT[data] * power))
+    context = mix((total[first + count + WIDTH - 1] - total[first]) * inverse[first])
+    return hashes[at[first]], context, first, count
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,30 +88,62 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """``2**FILTER_BITS`` bits by the first bits of an anchor's hash, set where anchors occur more than once."""
+    """Two rows of ``2**FILTER_BITS`` bits by the first bits of an anchor's hash.
+
+    The first is set where anchors occur more than once, the second where they do so in different contexts.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     deal = min(FILTER_BITS - 3, max(1, (parts - 1).bit_length()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text"):
-            found = np.sort(anchors(*_bytes(part.column("_text")))[0])
-            edges = np.searchsorted(found >> np.uint64(64 - deal), np.arange((1 << deal) + 1))
+            found = np.stack(anchors(*_bytes(part.column("_text")))[:2], 1)
+            found = found[np.lexsort(found.T[::-1])]
+            found = found[np.append([True, True], (found[2:] != found[:-2]).any(1))[: len(found)]]  # two of a kind tell all
+            edges = np.searchsorted(found[:, 0] >> np.uint64(64 - deal), np.arange((1 << deal) + 1))
             rows = [(k, found[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array([h for _, h in rows], pa.binary())], ["part", "hashes"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "part"):
-            found = np.sort(np.frombuffer(b"".join(group.column("hashes").to_pylist()), np.uint64))
-            again = found[1:][found[1:] == found[:-1]]
-            bits = np.zeros(1 << (FILTER_BITS - deal), bool)
-            bits[(again << np.uint64(deal) >> np.uint64(64 - FILTER_BITS + deal)).astype(np.int64)] = True
+            found = np.frombuffer(b"".join(group.column("hashes").to_pylist()), np.uint64).reshape(-1, 2)
+            found = found[np.argsort(found[:, 0])]
+            again = found[1:, 0] == found[:-1, 0]
+            bits = np.zeros((2, 1 << (FILTER_BITS - deal)), bool)
+            for row, which in zip(bits, (again, again & (found[1:, 1] != found[:-1, 1]))):
+                row[(found[1:, 0][which] << np.uint64(deal) >> np.uint64(64 - FILTER_BITS + deal)).astype(np.int64)] = True
             yield pa.RecordBatch.from_arrays([group.column("part").combine_chunks()[:1], pa.array([np.packbits(bits).tobytes()], pa.binary())], ["part", "bits"])
 
-    bits = np.zeros((1 << deal, 1 << (FILTER_BITS - deal - 3)), np.uint8)
+    bits = np.zeros((2, 1 << deal, 1 << (FILTER_BITS - deal - 3)), np.uint8)
     dealt = docs.select("_text").mapInArrow(gather, "part int, hashes binary").repartition("part").sortWithinPartitions("part")
     for part, found in dealt.mapInArrow(count, "part int, bits binary").toLocalIterator():
-        bits[part] = np.frombuffer(found, np.uint8)
-    return bits.reshape(-1)
+        bits[:, part] = np.frombuffer(found, np.uint8).reshape(2, -1)
+    return bits.reshape(2, -1)
+
+
+def _settle(anchor: np.ndarray, context: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with the first of equal contexts, by anchor, and rows with later ones.  A repeated row is neither."""
+    order = np.lexsort((start, text, context, anchor))
+    same = np.append(False, (anchor[order][1:] == anchor[order][:-1]) & (context[order][1:] == context[order][:-1]))[: len(order)]
+    first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+    return order[~same], order[(text[order] != text[first]) | (start[order] != start[first])]
+
+
+def _common_pieces(contexts: list[bytes]) -> list[tuple[int, int, bytes]]:
+    """The longest pieces of contexts whose strings all seem to occur again in them: context, offset and piece."""
+    whole = b"".join(contexts)
+    data, size = np.frombuffer(whole, np.uint8), np.array([len(c) for c in contexts])
+    owner, begin = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
+    at = np.flatnonzero(owner[: len(data) - WIDTH + 1] == owner[WIDTH - 1 :])
+    hashes = _hashes(data, WIDTH, *_powers(len(data)))[at]
+    order = np.argsort(hashes)
+    same = hashes[order][1:] == hashes[order][:-1]
+    at = np.sort(at[order[np.append(same, False) | np.append(False, same)]])
+    if not len(at):
+        return []
+    new = np.append(True, (np.diff(at) > 1) | (owner[at[1:]] != owner[at[:-1]]))
+    first, last = at[new], at[np.append(new[1:], True)]
+    return [(k, a - begin[k], whole[a : b + WIDTH]) for k, a, b in zip(owner[first].tolist(), first.tolist(), last.tolist())]
 
 
 def _repeated_starts(contexts: list[bytes]) -> list[np.ndarray]:
@@ -118,43 +167,48 @@ def _repeated_starts(contexts: list[bytes]) -> list[np.ndarray]:
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Covered byte ranges of each text, from contexts sorted by anchor, id, text and place."""
-    held: list[tuple[list, list, list, list]] = []  # different contexts of an anchor, in corpus order
-
-    def told(rows: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "text_hash", "start", "end"])
+    names = ["id", "text_hash", "start", "end"]
+    held: list[tuple] = []  # anchor, id, text, place and bytes of different contexts, in corpus order for each anchor
 
-    def sort_held() -> Iterator[pa.RecordBatch]:
-        rows = []
-        contexts = [c for _, _, _, cs in held for c in cs]
-        places = [p for ids, hashes, starts, _ in held for p in zip(ids, hashes, starts)]
-        for (doc, text, first), found in zip(places, _repeated_starts(contexts)):
+    def sort_held() -> pa.RecordBatch:
+        rows, pieces, first = [], defaultdict(list), {}
+        for k, offset, piece in _common_pieces([h[4] for h in held]):
+            anchor, doc, text, start, _ = held[k]
+            start += int(offset)
+            if first.setdefault(piece, k) != k:
+                rows.append((doc, text, start, start + len(piece)))
+            else:
+                pieces[anchor].append((doc, text, start, piece))
+        different = [p for of_anchor in pieces.values() if len(of_anchor) > 1 for p in of_anchor]
+        for (doc, text, start, _), found in zip(different, _repeated_starts([p[3] for p in different]) if different else ()):
             if len(found):
                 breaks = np.flatnonzero(np.diff(found) > 1)
-                rows += [(doc, text, first + int(a), first + int(b) + WIDTH) for a, b in zip(found[np.append(0, breaks + 1)], found[np.append(breaks, len(found) - 1)])]
+                rows += [(doc, text, start + int(a), start + int(b) + WIDTH) for a, b in zip(found[np.append(0, breaks + 1)], found[np.append(breaks, len(found) - 1)])]
         held.clear()
-        yield told(rows)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * 4], names)
 
     waiting = 0
-    for group in groups(batches, "anchor"):
-        ids, hashes, starts, contexts = (group.column(c).to_pylist() for c in ("id", "text_hash", "start", "context"))
-        seen: dict[bytes, int] = {}
-        rows = []
-        for k, context in enumerate(contexts):
-            first = seen.setdefault(context, k)
-            if first != k and (ids[first], hashes[first], starts[first]) != (ids[k], hashes[k], starts[k]):
-                rows.append((ids[k], hashes[k], starts[k], starts[k] + len(context)))
-        if rows:
-            yield told(rows)
-        if len(seen) > 1:
-            keep = list(seen.values())
-            held.append(tuple([column[k] for k in keep] for column in (ids, hashes, starts, contexts)))
-            waiting += sum(map(len, seen))
+    for table in whole_groups(batches, "anchor"):
+        known = table.column("known").to_numpy()
+        yield from table.filter(pa.array(known)).select(names).to_batches()
+        table = table.filter(pa.array(~known)).combine_chunks()
+        anchor, context, doc, text, start = (table.column(c).to_numpy() for c in ("anchor", "context_hash", "id", "text_hash", "start"))
+        rank = np.cumsum(np.append(0, (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])))[: len(doc)]
+        first, later = _settle(anchor, context, rank, start)
+        yield from table.select(names).take(pa.array(later)).to_batches()
+        first = np.sort(first)
+        same = anchor[first][1:] == anchor[first][:-1]
+        several = table.take(pa.array(first[(np.append(same, False) | np.append(False, same))[: len(first)]]))
+        edges = np.append(0, np.flatnonzero(np.diff(several.column("anchor").to_numpy())) + 1).tolist()
+        rows = list(zip(*(several.column(c).to_pylist() for c in ("anchor", "id", "text_hash", "start", "context"))))
+        for a, b in zip(edges, [*edges[1:], len(rows)]):
+            held += rows[a:b]
+            waiting += sum(len(r[4]) for r in rows[a:b])
             if waiting > SORTED_BYTES:
-                yield from sort_held()
+                yield sort_held()
                 waiting = 0
     if held:
-        yield from sort_held()
+        yield sort_held()
 
 
 def remove_repeated_passages(docs: DataFrame, carry: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,18 +227,31 @@ def remove_repeated_passages(docs: DataFrame, carry: list[str] | None = None, id
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text"):
             data, bounds = _bytes(part.column("_text"))
-            hashes, start, count = anchors(data, bounds)
-            bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            again = np.flatnonzero(told.value[bit >> 3] >> (7 - (bit & 7)) & 1)
-            start, end = start[again], start[again] + count[again] + WIDTH - 1
+            found = anchors(data, bounds)
+            bit = (found[0] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            again, differ = (row[bit >> 3] >> (7 - (bit & 7)) & 1 == 1 for row in told.value)
+            anchor, context, start, count = (column[again] for column in found)
+            differ, end = differ[again], start + count + WIDTH - 1
             doc = np.searchsorted(bounds, start, "right") - 1
+            ids, hashes = (part.column(c).to_numpy() for c in ("_id", "_hash"))
+            order = np.lexsort((hashes, ids))
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.cumsum(np.append(0, (np.diff(ids[order]) != 0) | (np.diff(hashes[order]) != 0)))
+            first, later = _settle(anchor, context, rank[doc], start - bounds[doc])
+            later = np.sort(later)
+            new = np.append(True, (doc[later][1:] != doc[later][:-1]) | (start[later][1:] > end[later][:-1]))[: len(later)]
+            last = later[np.append(new[1:], True)[: len(later)]]
+            later = later[new]
             whole = data.tobytes()
+            texts = [whole[a:b] if d else None for a, b, d in zip(start[first].tolist(), end[first].tolist(), differ[first].tolist())]
+            rows = np.append(first, later)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[again].view(np.int64)), part.column("_id").take(pa.array(doc)), part.column("_hash").take(pa.array(doc)),
-                 pa.array(start - bounds[doc]), pa.array([whole[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
-                ["anchor", "id", "text_hash", "start", "context"])
+                [pa.array(np.append(anchor[first].view(np.int64), ids[doc[later]])), pa.array(context[rows].view(np.int64)), pa.array(ids[doc[rows]]), pa.array(hashes[doc[rows]]),
+                 pa.array(start[rows] - bounds[doc[rows]]), pa.array(end[np.append(first, last)] - bounds[doc[rows]]),
+                 pa.array(np.arange(len(rows)) >= len(first)), pa.array(texts + [None] * len(later), pa.binary())],
+                ["anchor", "context_hash", "id", "text_hash", "start", "end", "known", "context"])
 
-    found = (rows.mapInArrow(contexts, "anchor bigint, id bigint, text_hash bigint, start bigint, context binary")
+    found = (rows.mapInArrow(contexts, "anchor bigint, context_hash bigint, id bigint, text_hash bigint, start bigint, end bigint, known boolean, context binary")
              .repartition("anchor").sortWithinPartitions("anchor", "id", "text_hash", "start")
              .mapInArrow(_repeats, "id bigint, text_hash bigint, start bigint, end bigint"))
     spans = cuts.cut(found.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
