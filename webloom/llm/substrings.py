@@ -76,7 +76,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first, count = start[new], np.diff(np.append(new, len(start)))
     total = np.append(np.uint64(0), np.cumsum(_BYTE_OF_CONTEXT[data] * power))
     context = mix((total[first + count + WIDTH - 1] - total[first]) * inverse[first])
-    return hashes[at[first]], context, first, count
+    return mix(hashes[at[first]]), context, first, count  # the smallest of many hashes begin alike; mixed, their first bits spread
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -232,6 +232,7 @@ def remove_repeated_passages(docs: DataFrame, carry: list[str] | None = None, id
             again, differ = (row[bit >> 3] >> (7 - (bit & 7)) & 1 == 1 for row in told.value)
             anchor, context, start, count = (column[again] for column in found)
             differ, end = differ[again], start + count + WIDTH - 1
+            context = np.where(differ, context, np.uint64(0))  # the others are all equal
             doc = np.searchsorted(bounds, start, "right") - 1
             ids, hashes = (part.column(c).to_numpy() for c in ("_id", "_hash"))
             order = np.lexsort((hashes, ids))
