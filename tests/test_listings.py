@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from webloom.operators import listings as LI
 from webloom.plans import listings as P
 from webloom.plans import listings_sql as S
+from webloom.session import scratch_dir
 
 from oracle import assert_same_rows, duck_for, tables_dir
 
@@ -65,6 +66,29 @@ def test_skip_and_truncate(spark):
     assert float(sale["view_price"]) == 1.5 and sale["view_fee"] is None
 
 
+def test_config_must_be_one_json_value(spark):
+    page = _page(spark, [_item(1)])
+    spoilt = [F.regexp_replace("html", r"\};\n</script>", "} x;\n</script>"), F.regexp_replace("html", '"nid"', "'nid'"),
+              F.regexp_replace("html", r"\}\}\}\};", "}};")]  # pages broken on purpose: text after the value, quotes, cut off
+    assert LI.listing_items(page).count() == 1
+    for html in spoilt:
+        parsed = LI.parse_pages(page.withColumn("html", html))
+        assert LI.items_of(parsed).count() == 0
+        assert LI.unreadable_pages(parsed).count() == 1
+
+
+def test_rerun_replaces_a_date_even_without_rows(spark):
+    out = scratch_dir(spark, "rerun")
+    good, bad = _page(spark, [_item(1), _item(2)]), _page(spark, [_item(1, card=False)])
+    other = good.withColumn("crawl_date", F.to_date(F.lit("2026-03-03"))).withColumn("page_id", F.lit(2).cast("long"))
+    held = lambda name: {str(r[0]): r[1] for r in spark.read.parquet(f"{out}/{name}").groupBy("crawl_date").count().collect()}
+    assert {r["rows"] for r in P.run_listings_job(spark, good.unionByName(other), out).collect()} == {2}
+    assert P.run_listings_job(spark, bad, out).collect() == []
+    assert held("goods_base_info") == {"2026-03-03": 2} and held("quarantine") == {"2026-03-02": 1}
+    P.run_listings_job(spark, good, out)
+    assert held("goods_base_info") == {"2026-03-02": 2, "2026-03-03": 2} and held("quarantine") == {}
+
+
 def test_snapshot_merge_is_incremental_and_idempotent(spark):
     d = tables_dir("sf0.01")
     from webloom.sources.shop import search_pages

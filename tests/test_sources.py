@@ -74,7 +74,10 @@ def test_listings_job_writes_per_date_and_replaces_a_rerun(spark):
     one_date = sorted(per_date)[0]
     again = PL.run_listings_job(spark, pages.where(F.col("crawl_date") == one_date), out)
     after = {(r["table_name"], r["crawl_date"]): r["rows"] for r in again.collect()}
-    assert after == counts
+    assert after == {k: n for k, n in counts.items() if k[1] == one_date}
+    for name in LI.OUTPUT_TABLES:  # other dates stay
+        stored = spark.read.parquet(f"{out}/{name}").groupBy("crawl_date").count().collect()
+        assert {r["crawl_date"]: r["count"] for r in stored} == per_date
     line = spark.read.text(os.path.join(out, "text", "goods_base_info")).first()[0]
     assert line.startswith("goods_base_info ") and "|" in line
 

@@ -70,16 +70,34 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """``page_id, crawl_date``, categories, ``readable`` and ``auctions`` of every stored row with a config line.
+
+    The config must be exactly one JSON value: as the only element of an array, text after it or single quotes make
+    the array unreadable.
+    """
+    configs = _configs(pages, "crawl_date", "class_one", "class_two", "class_three")
+    one = F.from_json(F.concat(F.lit("["), "config", F.lit("]")), f"array<{AUCTION_SCHEMA}>", {"allowSingleQuotes": "false"})
+    parsed = configs.select("*", one.alias("_one"))
+    readable = F.coalesce(F.size("_one") == 1, F.lit(False))
+    auctions = F.when(readable, F.get("_one", 0)["mods"]["itemlist"]["data"]["auctions"])
+    return parsed.select("page_id", "crawl_date", "class_one", "class_two", "class_three",
+                         readable.alias("readable"), auctions.alias("auctions"))
+
+
 def listing_items(pages: DataFrame) -> DataFrame:
-    """One row per listed item with its page position; pages with unreadable JSON give none.
+    """One row per listed item with its page position; pages with unreadable JSON give none."""
+    return items_of(parse_pages(pages))
+
+
+def items_of(parsed: DataFrame) -> DataFrame:
+    """The items of pages from :func:`parse_pages`.
 
     Every stored row is parsed where it lies; copies of a page (equal page_id) yield identical
     items, which are removed by (page_id, pos) afterwards, so only the extracted fields shuffle.
     """
-    configs = _configs(pages, "crawl_date", "class_one", "class_two", "class_three")
-    parsed = configs.select("*", F.from_json("config", AUCTION_SCHEMA).alias("_j"))
     items = parsed.select("page_id", "crawl_date", "class_one", "class_two", "class_three",
-                          F.posexplode(F.col("_j.mods.itemlist.data.auctions")).alias("pos", "it"))
+                          F.posexplode("auctions").alias("pos", "it"))
     it = F.col("it")
     card = it["shopcard"]
     return items.select(
@@ -94,10 +112,9 @@ def listing_items(pages: DataFrame) -> DataFrame:
     ).dropDuplicates(["page_id", "pos"])
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """Pages that have a config line whose JSON does not parse (``page_id, crawl_date``)."""
-    bad = _configs(pages, "crawl_date").where(F.get_json_object("config", "$").isNull())
-    return bad.select("page_id", "crawl_date").dropDuplicates(["page_id"])
+def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """Of the pages from :func:`parse_pages`, those whose JSON does not parse (``page_id, crawl_date``)."""
+    return parsed.where("not readable").select("page_id", "crawl_date").dropDuplicates(["page_id"])
 
 
 def missing_fields(items: DataFrame) -> Column:

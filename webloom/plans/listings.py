@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webloom.operators import listings as LI
-from webloom.session import scratch_dir
+from webloom.session import TableCuts, scratch_dir
 from webloom.sources.shop import category_tree, search_pages
-from webloom.sources.sinks import write_text_table
+from webloom.sources.sinks import replace_dates, write_text_table
 
 
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,8 +30,18 @@ def listing_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LI.listing_items(search_pages(spark, tables_dir))
 
 
-def valid_items(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
-    return LI.split_valid_items(LI.listing_items(search_pages(spark, tables_dir)), on_error)[0]
+def valid_items(spark: SparkSession, tables_dir: str, on_error: str = "skip", side_dir: str | None = None) -> DataFrame:
+    """Items with every field the output tables need.
+
+    The others go to ``<side_dir>/quarantine`` and pages with unreadable JSON to ``<side_dir>/unreadable_pages``
+    (default: a fresh folder beside the checkpoints).
+    """
+    side_dir = side_dir or scratch_dir(spark, "items")
+    parsed = TableCuts(spark, "pages").cut(LI.parse_pages(search_pages(spark, tables_dir)))
+    valid, quarantine = LI.split_valid_items(LI.items_of(parsed), on_error)
+    quarantine.write.mode("overwrite").parquet(f"{side_dir}/quarantine")
+    LI.unreadable_pages(parsed).write.mode("overwrite").parquet(f"{side_dir}/unreadable_pages")
+    return valid
 
 
 def invalid_items(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
@@ -38,7 +50,7 @@ def invalid_items(spark: SparkSession, tables_dir: str, on_error: str = "skip")
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_items(spark, tables_dir)
+    return LI.split_valid_items(LI.listing_items(search_pages(spark, tables_dir)))[0]
 
 
 def goods_base_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,33 +73,29 @@ def run_listings_job(spark: SparkSession, pages: DataFrame, out_dir: str, on_err
                      text: bool = False) -> DataFrame:
     """Extract, validate and write the four listing tables partitioned by crawl_date.
 
-    Re-running a crawl date replaces only that date's partitions (dynamic partition overwrite).
-    Invalid items go to ``<out_dir>/quarantine``; pages with unreadable JSON are counted in
-    ``<out_dir>/unreadable_pages``.  Returns rows written per (table_name, crawl_date).
+    A run replaces the partitions of every crawl date among its pages, in all tables, also where it has no rows for
+    them; other dates stay.  Invalid items go to ``<out_dir>/quarantine`` and pages with unreadable JSON to
+    ``<out_dir>/unreadable_pages``.  Returns this run's rows per (table_name, crawl_date).
     """
-    items = LI.listing_items(pages)
+    cuts = TableCuts(spark, "listings")
+    dates = [r[0] for r in pages.select("crawl_date").distinct().collect()]
+    parsed = cuts.cut(LI.parse_pages(pages))
+    items = cuts.cut(LI.items_of(parsed))
     valid, quarantine = LI.split_valid_items(items, on_error)
-    valid = valid.persist()
     counts = []
     for name, build in LI.OUTPUT_TABLES.items():
         table = build(valid)
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("crawl_date").parquet(f"{out_dir}/{name}"))
+        written = replace_dates(table, f"{out_dir}/{name}", dates)
         if text:
             cols = [c for c in table.columns if c not in ("page_id", "pos", "crawl_date")] + ["crawl_date"]
             write_text_table(table.withColumn("_date", F.col("crawl_date")), name, cols, f"{out_dir}/text", "_date")
-        written = spark.read.parquet(f"{out_dir}/{name}")
         counts.append(written.groupBy("crawl_date").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "crawl_date", "rows"))
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("crawl_date").parquet(f"{out_dir}/quarantine"))
-    (LI.unreadable_pages(pages).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("crawl_date").parquet(f"{out_dir}/unreadable_pages"))
-    valid.unpersist()
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    replace_dates(quarantine, f"{out_dir}/quarantine", dates)
+    replace_dates(LI.unreadable_pages(parsed), f"{out_dir}/unreadable_pages", dates)
+    cuts.release(items)
+    cuts.release(parsed)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def listings_extraction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

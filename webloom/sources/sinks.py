@@ -43,3 +43,18 @@ def write_text_table(df: DataFrame, name: str, columns: list[str], out_dir: str,
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.text(f"{out_dir.rstrip('/')}/{name}")
+
+
+def replace_dates(table: DataFrame, path: str, dates: list) -> DataFrame:
+    """Write ``table`` by crawl_date in place of all that ``path`` held for ``dates``, and return what is there now.
+
+    Dates without rows get an empty partition; a dynamic overwrite alone would keep their old rows.
+    """
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("crawl_date").parquet(path))
+    filled = {r[0] for r in table.select("crawl_date").distinct().collect()}
+    for date in set(dates) - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if date is None else date
+        table.where("false").drop("crawl_date").write.mode("overwrite").parquet(f"{path}/crawl_date={folder}")
+    written = table.sparkSession.read.schema(table.schema).parquet(path)
+    own = F.col("crawl_date").isin([d for d in dates if d is not None])
+    return written.where(own | F.col("crawl_date").isNull() if None in dates else own)
