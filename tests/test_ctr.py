@@ -122,3 +122,24 @@ def test_dense_numbering_across_partitions(spark):
     got = [r["k"] for r in out.orderBy("n").collect()]
     assert got == sorted([r["k"] for r in keys.collect()], key=lambda s: s.encode())
     assert [r["n"] for r in out.orderBy("n").collect()] == list(range(1, 504))
+
+
+def test_features_that_cannot_leave_zero_are_not_trained_but_returned(spark):
+    # feature 2 is rare: its gradient never exceeds the penalty
+    rows = [(1, 900, 1000, [1], [1]), (2, 1, 2, [1, 2], [1, 1])]
+    data = spark.createDataFrame(rows, "instance_id long, clicks long, impressions long, indices array<int>, counts array<int>")
+    weights = {r["feature_id"]: r["weight"] for r in LR.train_sgd(data, 3, iterations=4).weights.collect()}
+    assert weights[1] > 0 and weights[2] == weights[3] == 0.0
+
+
+def test_holdout_and_ranking(spark):
+    d = tables_dir("sf0.001")
+    report = P.ctr_holdout_scores(spark, d).first()
+    assert report["train_instances"] + report["holdout_instances"] == P.training_size(spark, d).first()["instances"]
+    assert 0 <= report["auc"] <= 1 and 0 <= report["mae"] <= 1
+    best = P.query_ad_ranking(spark, d).collect()
+    ranks = {}
+    for r in sorted(best, key=lambda r: (r["query_id"], r["rank"])):
+        ranks.setdefault(r["query_id"], []).append((r["rank"], -round(r["predicted_ctr"], 6), r["ad_id"]))
+    assert all([x[0] for x in v] == list(range(1, len(v) + 1)) and len(v) <= 3 for v in ranks.values())
+    assert all([x[1:] for x in v] == sorted(x[1:] for x in v) for v in ranks.values())

@@ -8,6 +8,7 @@ from webloom.operators import features as FE
 from webloom.operators import listings as LI
 from webloom.plans import ctr as C
 from webloom.plans import listings as PL
+from webloom.session import TableCuts
 from webloom.sources import adlog, edges, shop, sinks
 
 from oracle import tables_dir
@@ -84,7 +85,8 @@ def test_listings_job_writes_per_date_and_replaces_a_rerun(spark):
 
 def test_saved_model_scores_like_the_trained_weights(spark):
     d = tables_dir("sf0.001")
-    prep = C.prepare(spark, d)
+    instances = TableCuts(spark, "instances").cut(C._instances(spark, d))
+    prep = C.prepare(instances)
     from webloom.operators import logistic as LR
 
     res = LR.train_sgd(prep.valid, prep.dictionary_size, iterations=3)
@@ -93,9 +95,8 @@ def test_saved_model_scores_like_the_trained_weights(spark):
     path = C.save_model(res.weights, prep.dictionary, _tmp(), datetime.datetime(2026, 3, 9, 12, 30))
     assert path.endswith("model_202603091230")
     direct = {r["instance_id"]: r["probability"] for r in LR.score(prep.valid, res.weights).collect()}
-    occ = prep.pairs.join(prep.valid.select("instance_id"), "instance_id").select(
-        "instance_id", *FE.FEATURE_KEY, F.explode(F.array_repeat(F.lit(1), F.col("n"))).alias("_r"))
-    reloaded = {r["instance_id"]: r["probability"] for r in C.score_with_saved_model(spark, path, occ).collect()}
+    features = FE.instance_feature_counts(FE.valid_instances(instances))
+    reloaded = {r["instance_id"]: r["probability"] for r in C.score_with_saved_model(spark, path, features).collect()}
     assert direct.keys() == reloaded.keys()
     assert all(abs(direct[k] - reloaded[k]) < 1e-12 for k in direct)
 

@@ -51,7 +51,8 @@ def enrich_impressions(log: DataFrame, query: DataFrame, keyword: DataFrame, tit
     """Five inner equi-joins: an impression row without any one of its side rows is dropped.
 
     Side tables are joined by id; Spark picks broadcast or sort-merge per side from its measured
-    size, and AQE splits skewed keys (a hot query or user) across tasks.
+    size.  Pass stored side tables: AQE splits a hot query or user across tasks only where no
+    aggregate stands right below the join.
     """
     def side(df: DataFrame, key: str, col: str) -> DataFrame:
         return df.select(F.col("id").alias(key), F.col("tokens").alias(col))
@@ -69,42 +70,39 @@ def pair_hits(tokens: Column, query_tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0), lambda acc, t: acc + F.size(F.filter(query_tokens, lambda q: q == t)))
 
 
-def with_token_hits(enriched: DataFrame) -> DataFrame:
+def with_token_hits_exprs() -> list[Column]:
     q = F.col("query_tokens")
-    return enriched.select(
-        "*",
-        pair_hits(F.col("keyword_tokens"), q).alias("hits_keyword"),
-        pair_hits(F.col("title_tokens"), q).alias("hits_title"),
-        pair_hits(F.col("description_tokens"), q).alias("hits_description"),
-    )
+    return [pair_hits(F.col("keyword_tokens"), q), pair_hits(F.col("title_tokens"), q),
+            pair_hits(F.col("description_tokens"), q)]
 
 
-def _key(family: str, a: Column, b: Column) -> Column:
-    return F.struct(F.lit(family).alias("family"), a.cast("string").alias("a"), b.cast("string").alias("b"))
+def _counted(values: str) -> Column:
+    """Each distinct element of an array with its number of occurrences."""
+    return F.transform(F.array_distinct(values), lambda v: F.struct(
+        v.alias("value"), F.size(F.filter(values, lambda x: x == v)).alias("n")))
 
 
-def feature_keys(enriched: DataFrame) -> Column:
-    """Array of every feature occurrence of an enriched impression row (repeats kept)."""
-    hits = with_token_hits_exprs()
-    q = F.col("query_tokens")
-    return F.concat(
-        F.array(_key("1", F.lit("1"), hits[0]), _key("1", F.lit("2"), hits[1]), _key("1", F.lit("3"), hits[2])),
-        F.transform(q, lambda t: _key("2", t, F.col("ad_id"))),
-        F.transform(F.col("profile"), lambda v: _key("3", v, F.col("advertiser_id"))),
-        F.transform(q, lambda t: _key("4", t, F.col("advertiser_id"))),
-    )
+def _key(family: str, a: Column, b: Column, n: Column) -> Column:
+    return F.struct(F.lit(family).alias("family"), a.cast("string").alias("a"), b.cast("string").alias("b"), n.alias("n"))
 
 
-def with_token_hits_exprs() -> list[Column]:
-    q = F.col("query_tokens")
-    return [pair_hits(F.col("keyword_tokens"), q), pair_hits(F.col("title_tokens"), q),
-            pair_hits(F.col("description_tokens"), q)]
-
+def instance_feature_counts(enriched: DataFrame) -> DataFrame:
+    """``instance columns..., family, a, b, n``: how often each feature key occurs in each numbered impression.
 
-def feature_occurrences(numbered_enriched: DataFrame) -> DataFrame:
-    """One row per feature occurrence: ``instance columns..., family, a, b``."""
-    keep = [c for c in INSTANCE_COLUMNS if c in numbered_enriched.columns]
-    return numbered_enriched.select(*keep, F.inline(feature_keys(numbered_enriched)))
+    All features of an instance come from its own row, so repeats are counted there and nothing is shuffled.
+    """
+    lists = ["query_tokens", "keyword_tokens", "title_tokens", "description_tokens"]
+    filled = enriched.withColumns({c: F.coalesce(c, F.array().cast("array<string>")) for c in lists})
+    hits = ["_keyword", "_title", "_description"]
+    counted = filled.select(*INSTANCE_COLUMNS, "advertiser_id", _counted("query_tokens").alias("_query"),
+                            _counted("profile").alias("_profile"), *[h.alias(c) for h, c in zip(with_token_hits_exprs(), hits)])
+    keys = F.concat(
+        F.array(*[_key("1", F.lit(slot), F.col(c), F.lit(1)) for slot, c in enumerate(hits, 1)]),
+        F.transform("_query", lambda t: _key("2", t["value"], F.col("ad_id"), t["n"])),
+        F.transform("_profile", lambda v: _key("3", v["value"], F.col("advertiser_id"), v["n"])),
+        F.transform("_query", lambda t: _key("4", t["value"], F.col("advertiser_id"), t["n"])),
+    )
+    return counted.select(*INSTANCE_COLUMNS, F.inline(keys))
 
 
 def cross_counts(enriched: DataFrame, family: str) -> DataFrame:
@@ -121,15 +119,6 @@ def cross_counts(enriched: DataFrame, family: str) -> DataFrame:
     raise ValueError(f"unknown crossed family {family!r}")
 
 
-def instance_feature_counts(occurrences: DataFrame) -> DataFrame:
-    """``instance columns..., family, a, b, n``: how often each feature key occurs in each instance.
-
-    The one aggregate that the dictionary, the encodings and the feature statistics all start
-    from; write it as a table when more than one of them is needed.
-    """
-    return occurrences.groupBy(*INSTANCE_COLUMNS, *FEATURE_KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
-
-
 def feature_stats(pairs: DataFrame) -> DataFrame:
     """Per feature key: total occurrences and the number of instances containing it."""
     return pairs.groupBy(*FEATURE_KEY).agg(F.sum("n").cast("bigint").alias("occurrences"),
@@ -138,7 +127,7 @@ def feature_stats(pairs: DataFrame) -> DataFrame:
 
 def feature_dictionary(pairs: DataFrame, cuts: TableCuts) -> DataFrame:
     """Distinct keys numbered 1..n in ascending byte order of (family, a, b); id 0 stays unused."""
-    keys = pairs.select(*FEATURE_KEY).distinct()
+    keys = cuts.cut(pairs.select(*FEATURE_KEY).distinct())
     numbered = dense_numbering(keys, FEATURE_KEY, "feature_id", cuts, start=1)
     return numbered.select(*FEATURE_KEY, F.col("feature_id").cast("int").alias("feature_id"))
 

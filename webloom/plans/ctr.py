@@ -8,9 +8,10 @@ train -> score -> evaluate on the training rows -> save model weights and dictio
 from __future__ import annotations
 
 import datetime
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webloom.operators import features as FE
@@ -22,13 +23,9 @@ from webloom.sources.adlog import TOKEN_TABLES, ad_log, token_table, user_profil
 @dataclass
 class Prepared:
     cuts: TableCuts
-    numbered: DataFrame
-    enriched: DataFrame
-    occurrences: DataFrame
-    pairs: DataFrame
-    dictionary: DataFrame | None = None
-    encoded: DataFrame | None = None
-    dictionary_size: int | None = None
+    dictionary: DataFrame
+    encoded: DataFrame
+    dictionary_size: int
 
     @property
     def valid(self) -> DataFrame:
@@ -36,8 +33,10 @@ class Prepared:
 
 
 def _sides(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    sides = {kind: FE.dedupe_tokens(token_table(spark, tables_dir, kind)) for kind in TOKEN_TABLES}
-    sides["profile"] = FE.profile_attrs(user_profiles(spark, tables_dir))
+    """The deduped side tables, stored so that joins with them can split hot keys."""
+    cuts = TableCuts(spark, "sides")
+    sides = {kind: cuts.cut(FE.dedupe_tokens(token_table(spark, tables_dir, kind))) for kind in TOKEN_TABLES}
+    sides["profile"] = cuts.cut(FE.profile_attrs(user_profiles(spark, tables_dir)))
     return sides
 
 
@@ -46,22 +45,17 @@ def _enrich(log: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
                                  sides["profile"])
 
 
-def prepare(spark: SparkSession, tables_dir: str, encode: bool = True, name: str = "ctr") -> Prepared:
-    cuts = TableCuts(spark, name)
-    numbered = FE.number_rows(ad_log(spark, tables_dir))
-    if encode:
-        # later steps join back to the rows by id, so the ids must be fixed in a table; without
-        # encoding they are only read once, inside the per-instance counts written below
-        numbered = cuts.cut(numbered)
-    enriched = _enrich(numbered, _sides(spark, tables_dir))
-    occurrences = FE.feature_occurrences(enriched)
-    pairs = cuts.cut(FE.instance_feature_counts(occurrences))
-    prep = Prepared(cuts, numbered, enriched, occurrences, pairs)
-    if encode:
-        prep.dictionary = FE.feature_dictionary(pairs, cuts)
-        prep.dictionary_size = prep.dictionary.count()
-        prep.encoded = cuts.cut(FE.encode_instances(pairs, prep.dictionary))
-    return prep
+def _instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched impressions with ids that hold within one read."""
+    return _enrich(FE.number_rows(ad_log(spark, tables_dir)), _sides(spark, tables_dir))
+
+
+def prepare(enriched: DataFrame, name: str = "ctr") -> Prepared:
+    """Number the features of enriched impressions and encode these as sparse instances."""
+    cuts = TableCuts(enriched.sparkSession, name)
+    pairs = cuts.cut(FE.instance_feature_counts(enriched))
+    dictionary = cuts.cut(FE.feature_dictionary(pairs, cuts))
+    return Prepared(cuts, dictionary, cuts.cut(FE.encode_instances(pairs, dictionary)), dictionary.count())
 
 
 def token_table_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,38 +107,45 @@ def query_advertiser_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def expand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prep = prepare(spark, tables_dir, encode=False, name="expand")
-    return FE.feature_stats(prep.pairs)
+    return FE.feature_stats(FE.instance_feature_counts(_instances(spark, tables_dir)))
 
 
-def feature_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prep = prepare(spark, tables_dir, encode=False, name="dictionary")
-    return FE.feature_dictionary(prep.pairs, prep.cuts)
+def feature_dictionary(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every distinct feature key with its number, saved as ``<model_dir>/dictionary`` beside a model's weights."""
+    model_dir = model_dir or scratch_dir(spark, "ctr-model")
+    pairs = FE.instance_feature_counts(_instances(spark, tables_dir))
+    FE.feature_dictionary(pairs, TableCuts(spark, "dictionary")).write.mode("overwrite").parquet(f"{model_dir}/dictionary")
+    return spark.read.parquet(f"{model_dir}/dictionary")
 
 
 def encode_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare(spark, tables_dir).encoded
+    return prepare(_instances(spark, tables_dir)).encoded
 
 
 def valid_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare(spark, tables_dir).valid
+    return prepare(_instances(spark, tables_dir)).valid
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prep = prepare(spark, tables_dir)
+    prep = prepare(_instances(spark, tables_dir))
     return FE.feature_vectors(prep.valid, prep.dictionary_size)
 
 
+def _valid_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid instances without their features, for reports that need none."""
+    return FE.valid_instances(_instances(spark, tables_dir)).select(*FE.INSTANCE_COLUMNS, "position")
+
+
 def labelled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.labelled_examples(prepare(spark, tables_dir).valid)
+    return FE.labelled_examples(_valid_impressions(spark, tables_dir).drop("position"))
 
 
 def training_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.training_size(prepare(spark, tables_dir).valid)
+    return FE.training_size(_valid_impressions(spark, tables_dir))
 
 
 def _sgd(spark: SparkSession, tables_dir: str, penalty: str, iterations: int = 50):
-    prep = prepare(spark, tables_dir)
+    prep = prepare(_instances(spark, tables_dir))
     res = LR.train_sgd(prep.valid, prep.dictionary_size, iterations=iterations, penalty=penalty, cuts=prep.cuts)
     return prep, res
 
@@ -164,23 +165,18 @@ def score_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       "indices", "counts"), res.weights)
 
 
-def _position_examples(prep: Prepared) -> DataFrame:
-    positions = prep.numbered.select("instance_id", "position")
-    return FE.labelled_examples(prep.valid).join(positions, "instance_id")
-
-
 def area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of the position baseline (score 1 / position) over the labelled examples."""
-    prep = prepare(spark, tables_dir)
-    ex = _position_examples(prep).withColumn("score", F.try_divide(F.lit(1.0), F.col("position")))
-    return spark.createDataFrame([(LR.area_under_roc(ex, "score", prep.cuts),)], "auc double")
+    examples = FE.labelled_examples(_valid_impressions(spark, tables_dir))
+    examples = examples.withColumn("score", F.try_divide(F.lit(1.0), F.col("position")))
+    return spark.createDataFrame([(LR.area_under_roc(examples, "score", TableCuts(spark, "auc")),)], "auc double")
 
 
 def mean_absolute_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAE of the position baseline (probability 0.1 / position) over the labelled examples."""
-    prep = prepare(spark, tables_dir)
-    ex = _position_examples(prep).withColumn("p", F.try_divide(F.lit(0.1), F.col("position")))
-    return spark.createDataFrame([(LR.mean_absolute_error(ex, "p"),)], "mae double")
+    examples = FE.labelled_examples(_valid_impressions(spark, tables_dir))
+    examples = examples.withColumn("p", F.try_divide(F.lit(0.1), F.col("position")))
+    return spark.createDataFrame([(LR.mean_absolute_error(examples, "p"),)], "mae double")
 
 
 def _vector_examples(prep: Prepared) -> DataFrame:
@@ -197,7 +193,7 @@ def _vector_examples(prep: Prepared) -> DataFrame:
 
 def train_lbfgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights 1..n of the L-BFGS model (Spark ML, no intercept, weighted examples, 50 iterations)."""
-    prep = prepare(spark, tables_dir)
+    prep = prepare(_instances(spark, tables_dir))
     model = LR.train_lbfgs(_vector_examples(prep), iterations=50, penalty="L1")
     return LR.coefficient_table(spark, model, prep.dictionary_size)
 
@@ -210,19 +206,59 @@ def save_model(weights: DataFrame, dictionary: DataFrame, out_dir: str, at: date
     return path
 
 
-def score_with_saved_model(spark: SparkSession, model_path: str, occurrences: DataFrame) -> DataFrame:
-    """Score feature occurrences ``instance_id, family, a, b`` with a saved model; unseen keys add nothing."""
-    weights = spark.read.parquet(f"{model_path}/weights")
-    dictionary = spark.read.parquet(f"{model_path}/dictionary")
-    keyed = occurrences.join(dictionary, FE.FEATURE_KEY, "left").join(weights, "feature_id", "left")
-    margins = keyed.groupBy("instance_id").agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("margin"))
+def score_features(features: DataFrame, dictionary: DataFrame, weights: DataFrame) -> DataFrame:
+    """Click probability of each instance from rows ``instance_id, family, a, b, n``; keys not in the dictionary add nothing."""
+    keyed = features.join(dictionary, FE.FEATURE_KEY, "left").join(weights, "feature_id", "left")
+    margins = keyed.groupBy("instance_id").agg(F.sum(F.coalesce(F.col("weight") * F.col("n"), F.lit(0.0))).alias("margin"))
     return margins.select("instance_id", LR.sigmoid(F.col("margin")).alias("probability"))
 
 
+def score_with_saved_model(spark: SparkSession, model_path: str, features: DataFrame) -> DataFrame:
+    """``score_features`` with a model that ``save_model`` wrote."""
+    return score_features(features, spark.read.parquet(f"{model_path}/dictionary"), spark.read.parquet(f"{model_path}/weights"))
+
+
+def ctr_holdout_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on four fifths of the users and report AUC and MAE on the impressions of the others.
+
+    Users whose id is divisible by 5 are held out, so no user is on both sides.  Every scored row of theirs goes to
+    ``<out_dir>/scored``.  AUC tells probabilities apart to 6 decimals.
+    """
+    out_dir = out_dir or scratch_dir(spark, "ctr-holdout")
+    held_out = F.col("user_id") % 5 == 0
+    instances = TableCuts(spark, "split").cut(_instances(spark, tables_dir))
+    prep = prepare(instances.where(~held_out), name="ctr-holdout")
+    model = LR.train_sgd(prep.valid, prep.dictionary_size, penalty="L1", cuts=prep.cuts)
+    valid = FE.valid_instances(instances.where(held_out))
+    scores = score_features(FE.instance_feature_counts(valid), prep.dictionary, model.weights)
+    valid.select(*FE.INSTANCE_COLUMNS).join(scores, "instance_id").write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored = spark.read.parquet(f"{out_dir}/scored")
+    examples = FE.labelled_examples(scored)
+    auc = LR.area_under_roc(examples.withColumn("score", F.round("probability", 6)), "score", prep.cuts)
+    mae = LR.mean_absolute_error(examples, "probability")
+    known = lambda x: None if math.isnan(x) else x
+    size = FE.training_size(scored).first()
+    return spark.createDataFrame(
+        [(prep.valid.count(), size["instances"], size["examples"], known(auc), known(mae))],
+        "train_instances bigint, holdout_instances bigint, holdout_examples bigint, auc double, mae double")
+
+
+def query_ad_ranking(spark: SparkSession, tables_dir: str, best: int = 3) -> DataFrame:
+    """For each search query the ads with the highest predicted click-through rate (L2 model), to choose what to show."""
+    prep, model = _sgd(spark, tables_dir, "L2")
+    scored = LR.score(prep.valid, model.weights)
+    ads = scored.groupBy("query_id", "ad_id").agg(
+        (F.sum(F.col("probability") * F.col("impressions")) / F.sum("impressions")).alias("predicted_ctr"),
+        F.sum("impressions").alias("impressions"))
+    order = Window.partitionBy("query_id").orderBy(F.round("predicted_ctr", 6).desc(), "ad_id")
+    return (ads.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+            .select("query_id", "rank", "ad_id", "predicted_ctr", "impressions"))
+
+
 def ctr_training_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, iterations: int = 50,
                      penalty: str = "L1", at: datetime.datetime | None = None) -> DataFrame:
     """Whole job: features, dictionary, L1 descent, training-set AUC and MAE, saved model."""
-    prep = prepare(spark, tables_dir, name="ctr-job")
+    prep = prepare(_instances(spark, tables_dir), name="ctr-job")
     res = LR.train_sgd(prep.valid, prep.dictionary_size, iterations=iterations, penalty=penalty, cuts=prep.cuts)
     scored = prep.cuts.cut(LR.score(prep.valid, res.weights))
     examples = FE.labelled_examples(scored)
