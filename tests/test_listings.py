@@ -20,6 +20,8 @@ CASES = [
     ("goods_sale_info", S.GOODS_SALE_INFO),
     ("listings_extraction", S.LISTINGS_EXTRACTION),
     ("store_snapshot_upsert", S.STORE_SNAPSHOT_UPSERT),
+    ("store_snapshot_history", S.STORE_SNAPSHOT_HISTORY),
+    ("category_price_report", S.CATEGORY_PRICE_REPORT),
 ]
 
 
@@ -89,16 +91,22 @@ def test_rerun_replaces_a_date_even_without_rows(spark):
     assert held("goods_base_info") == {"2026-03-02": 2, "2026-03-03": 2} and held("quarantine") == {}
 
 
-def test_snapshot_merge_is_incremental_and_idempotent(spark):
-    d = tables_dir("sf0.01")
-    from webloom.sources.shop import search_pages
-
-    pages = search_pages(spark, d).dropDuplicates(["page_id"])
-    valid = LI.split_valid_items(LI.listing_items(pages))[0].join(pages.select("page_id", "fetched_at"), "page_id")
-    rows = LI.store_rows(valid)
-    dates = sorted(r[0] for r in rows.select("crawl_date").distinct().collect())
-    snap = None
-    for day in dates:
-        snap = LI.merge_store_snapshot(snap, LI.summarise_stores(rows.where(F.col("crawl_date") == day)))
-    full = LI.merge_store_snapshot(None, LI.summarise_stores(rows))
-    assert sorted(snap.collect()) == sorted(full.collect())
+def _days(spark, rows):
+    """Store days from (store, crawl date, fetched hour, name) of single items."""
+    made = spark.createDataFrame([(s, d, f"{d} {h:02d}:00:00", n) for s, d, h, n in rows], "user_id string, d string, f string, nick string")
+    items = made.select("user_id", "nick", F.to_date("d").alias("crawl_date"), F.to_timestamp("f").alias("fetched_at"),
+                        F.lit(1).cast("long").alias("page_id"), F.lit(0).alias("pos"), F.lit(True).alias("is_tmall"), F.lit("x").alias("item_loc"),
+                        *[F.lit(5).alias(c) for c in ("seller_credit", "score_desc", "score_service", "score_delivery")])
+    return LI.summarise_store_days(LI.store_rows(items))
+
+
+def test_store_table_takes_each_crawl_date_once(spark):
+    table = scratch_dir(spark, "store-table")
+    merged = lambda rows: {r["store_id"]: (r["store_name"], str(r["first_seen"]), str(r["last_seen"]), r["items"])
+                           for r in P.merge_crawl_dates(_days(spark, rows), table).collect()}
+    second = [("1", "2026-03-02", 9, "old"), ("1", "2026-03-02", 10, "new")]
+    assert merged(second) == {"1": ("new", "2026-03-02", "2026-03-02", 2)}
+    assert merged(second) == {"1": ("new", "2026-03-02", "2026-03-02", 2)}  # applied already
+    after = merged([("1", "2026-03-01", 9, "older"), ("2", "2026-03-03", 9, "other"), ("1", "2026-03-03", 9, "newest")])
+    assert after == {"1": ("newest", "2026-03-01", "2026-03-03", 4), "2": ("other", "2026-03-03", "2026-03-03", 1)}
+    assert merged([("1", "2026-02-28", 9, "oldest")])["1"] == ("newest", "2026-02-28", "2026-03-03", 5)

@@ -28,7 +28,6 @@ AUCTION_SCHEMA = (
 
 ITEM_FIELDS = ["nid", "raw_title", "user_id", "nick", "item_loc", "detail_url", "shop_link", "view_price",
                "view_fee", "is_tmall", "seller_credit", "score_desc", "score_service", "score_delivery"]
-ITEM_COLUMNS = ["page_id", "pos", "crawl_date", "class_one", "class_two", "class_three", *ITEM_FIELDS]
 
 
 def category_levels(categories: DataFrame) -> DataFrame:
@@ -70,18 +69,18 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, crawl_date``, categories, ``readable`` and ``auctions`` of every stored row with a config line.
+def parse_pages(pages: DataFrame, *extra: str) -> DataFrame:
+    """``page_id, crawl_date``, categories, ``extra`` columns, ``readable`` and ``auctions`` of every stored row with a config line.
 
     The config must be exactly one JSON value: as the only element of an array, text after it or single quotes make
     the array unreadable.
     """
-    configs = _configs(pages, "crawl_date", "class_one", "class_two", "class_three")
+    configs = _configs(pages, "crawl_date", "class_one", "class_two", "class_three", *extra)
     one = F.from_json(F.concat(F.lit("["), "config", F.lit("]")), f"array<{AUCTION_SCHEMA}>", {"allowSingleQuotes": "false"})
     parsed = configs.select("*", one.alias("_one"))
     readable = F.coalesce(F.size("_one") == 1, F.lit(False))
     auctions = F.when(readable, F.get("_one", 0)["mods"]["itemlist"]["data"]["auctions"])
-    return parsed.select("page_id", "crawl_date", "class_one", "class_two", "class_three",
+    return parsed.select("page_id", "crawl_date", "class_one", "class_two", "class_three", *extra,
                          readable.alias("readable"), auctions.alias("auctions"))
 
 
@@ -90,13 +89,13 @@ def listing_items(pages: DataFrame) -> DataFrame:
     return items_of(parse_pages(pages))
 
 
-def items_of(parsed: DataFrame) -> DataFrame:
-    """The items of pages from :func:`parse_pages`.
+def items_of(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The items of pages from :func:`parse_pages`, with ``extra`` columns of their page.
 
     Every stored row is parsed where it lies; copies of a page (equal page_id) yield identical
     items, which are removed by (page_id, pos) afterwards, so only the extracted fields shuffle.
     """
-    items = parsed.select("page_id", "crawl_date", "class_one", "class_two", "class_three",
+    items = parsed.select("page_id", "crawl_date", "class_one", "class_two", "class_three", *extra,
                           F.posexplode("auctions").alias("pos", "it"))
     it = F.col("it")
     card = it["shopcard"]
@@ -108,7 +107,7 @@ def items_of(parsed: DataFrame) -> DataFrame:
         it["view_price"].alias("view_price"), it["view_fee"].alias("view_fee"),
         card["isTmall"].alias("is_tmall"), card["sellerCredit"].alias("seller_credit"),
         _first(card["description"]).alias("score_desc"), _first(card["service"]).alias("score_service"),
-        _first(card["delivery"]).alias("score_delivery"),
+        _first(card["delivery"]).alias("score_delivery"), *extra,
     ).dropDuplicates(["page_id", "pos"])
 
 
@@ -136,7 +135,7 @@ def split_valid_items(items: DataFrame, on_error: str = "skip") -> tuple[DataFra
     else:
         keep = ~bad
     marked = marked.withColumn("_keep", keep)
-    valid = marked.where("_keep").select(*ITEM_COLUMNS)
+    valid = marked.where("_keep").select(*items.columns)
     quarantine = marked.where(~F.col("_keep")).select(
         "page_id", "pos", "crawl_date", "missing",
         F.when(bad, F.lit("missing_fields")).otherwise(F.lit("after_bad_item")).alias("reason"))
@@ -161,6 +160,16 @@ def store_credit_info(valid: DataFrame) -> DataFrame:
                         F.col("score_delivery").alias("score_express_speed"), "crawl_date")
 
 
+def category_prices(valid: DataFrame) -> DataFrame:
+    """Items, stores and exact prices per category and crawl date; of two middle prices the lower is the median."""
+    priced = valid.select("crawl_date", "class_one", "class_two", "class_three", "user_id", plain_decimal(F.col("view_price")).alias("price"))
+    price = lambda c: c.cast("decimal(12,2)")
+    return priced.groupBy("crawl_date", "class_one", "class_two", "class_three").agg(
+        F.count(F.lit(1)).alias("items"), F.countDistinct("user_id").alias("stores"), F.count("price").alias("priced"),
+        price(F.min("price")).alias("min_price"), price(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)")).alias("median_price"),
+        price(F.max("price")).alias("max_price"))
+
+
 def goods_sale_info(valid: DataFrame) -> DataFrame:
     return valid.select("page_id", "pos", F.col("nid").alias("goods_id"),
                         plain_decimal(F.col("view_price")).alias("view_price"),
@@ -190,32 +199,34 @@ def store_rows(valid_with_fetch: DataFrame) -> DataFrame:
         F.struct("crawl_date", "fetched_at", "page_id", "pos").alias("seen_key"))
 
 
-def summarise_stores(rows: DataFrame) -> DataFrame:
-    """One row per store: values of its latest row, first/last crawl date, item count.
+def summarise_store_days(rows: DataFrame) -> DataFrame:
+    """One row per store and crawl date: values of its latest row that day and its items.
 
     ``max_by`` and the counts aggregate partially inside each task, so a store with a tenth of all
     items is reduced before the shuffle.
     """
     latest = F.max_by(F.struct(*SNAPSHOT_VALUES), F.col("seen_key"))
-    agg = rows.groupBy("store_id").agg(latest.alias("_v"), F.max("seen_key").alias("seen_key"),
-                                       F.min("crawl_date").alias("first_seen"), F.max("crawl_date").alias("last_seen"),
-                                       F.count(F.lit(1)).alias("items"))
-    return agg.select("store_id", *[F.col(f"_v.{c}").alias(c) for c in SNAPSHOT_VALUES], "first_seen", "last_seen",
-                      "items", "seen_key")
+    agg = rows.groupBy("store_id", "crawl_date").agg(latest.alias("_v"), F.max("seen_key").alias("seen_key"),
+                                                     F.count(F.lit(1)).alias("items"))
+    return agg.select("store_id", "crawl_date", *[F.col(f"_v.{c}").alias(c) for c in SNAPSHOT_VALUES], "items", "seen_key")
+
+
+def snapshot_of_day(day: DataFrame) -> DataFrame:
+    """Rows of one crawl date from :func:`summarise_store_days` in the form of the store table."""
+    return day.select("store_id", *SNAPSHOT_VALUES, F.col("crawl_date").alias("first_seen"),
+                      F.col("crawl_date").alias("last_seen"), "items", "seen_key")
 
 
-def merge_store_snapshot(snapshot: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch summary (from :func:`summarise_stores`) into the current snapshot.
+def merge_store_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge one crawl date (from :func:`snapshot_of_day`) into the current store table.
 
     New stores are inserted; an existing store takes the batch values only when the batch's latest
     row is newer; dates widen and item counts add up.  Callers skip crawl dates already applied, so
     re-merging a date changes nothing.
     """
-    if snapshot is None:
-        return batch
     s = snapshot.alias("s")
     b = batch.alias("b")
-    j = s.join(b, F.col("s.store_id") == F.col("b.store_id"), "full_outer")
+    j = s.join(b, F.col("s.store_id").eqNullSafe(F.col("b.store_id")), "full_outer")
     newer = F.col("s.seen_key").isNull() | (F.col("b.seen_key").isNotNull() & (F.col("b.seen_key") > F.col("s.seen_key")))
     cols = [F.coalesce(F.col("s.store_id"), F.col("b.store_id")).alias("store_id")]
     cols += [F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in SNAPSHOT_VALUES]

@@ -104,11 +104,49 @@ def listings_extraction(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return run_listings_job(spark, search_pages(spark, tables_dir), out_dir)
 
 
-def store_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current record per store, merged from every crawl's valid items (latest row wins)."""
-    pages = search_pages(spark, tables_dir)
-    valid = LI.split_valid_items(LI.listing_items(pages))[0]
-    fetched = pages.select("page_id", "fetched_at").dropDuplicates(["page_id"])
-    with_fetch = valid.join(fetched, "page_id")
-    snapshot = LI.merge_store_snapshot(None, LI.summarise_stores(LI.store_rows(with_fetch)))
-    return snapshot.drop("seen_key")
+def category_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price level, items and stores per product category and crawl date."""
+    return LI.category_prices(_valid(spark, tables_dir))
+
+
+def _store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each store's valid items say on each crawl date."""
+    items = LI.items_of(LI.parse_pages(search_pages(spark, tables_dir), "fetched_at"), "fetched_at")
+    return TableCuts(spark, "store-days").cut(LI.summarise_store_days(LI.store_rows(LI.split_valid_items(items)[0])))
+
+
+def merge_crawl_dates(days: DataFrame, table_dir: str) -> DataFrame:
+    """Merge store days, one crawl date after another, into the store table under ``table_dir`` and return it.
+
+    Every merge writes a new version of the table and then records its crawl date with that version.  Recorded dates
+    are skipped, so a date counts once, and a merge that broke off is done again over its unfinished version.
+    """
+    spark, stores, applied = days.sparkSession, f"{table_dir}/stores", f"{table_dir}/applied"
+    record = lambda rows: spark.createDataFrame(rows, "crawl_date date, version int").write.mode("append").parquet(applied)
+    record([])
+    done = {r["crawl_date"]: r["version"] for r in spark.read.schema("crawl_date date, version int").parquet(applied).collect()}
+    version = max(done.values(), default=0)
+    schema = LI.snapshot_of_day(days).schema
+    current = lambda: (spark.read.schema(schema).parquet(f"{stores}/version={version}") if version else spark.createDataFrame([], schema))
+    dates = {r[0] for r in days.select("crawl_date").distinct().collect()} - set(done)
+    for date in sorted(dates, key=lambda d: (d is not None, d)):
+        day = LI.snapshot_of_day(days.where(F.col("crawl_date").eqNullSafe(F.lit(date).cast("date"))))
+        LI.merge_store_snapshot(current(), day).write.mode("overwrite").parquet(f"{stores}/version={version + 1}")
+        version += 1
+        record([(date, version)])
+    return current()
+
+
+def store_snapshot_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One current record per store, in a stored table into which every crawl date is merged once (latest row wins)."""
+    table_dir = table_dir or scratch_dir(spark, "stores")
+    return merge_crawl_dates(_store_days(spark, tables_dir), table_dir).drop("seen_key")
+
+
+def store_snapshot_history(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One record per store and crawl date, in a stored table where a run replaces the dates that it read."""
+    table_dir = table_dir or scratch_dir(spark, "store-history")
+    days = _store_days(spark, tables_dir)
+    columns = ["store_id", "crawl_date", *LI.SNAPSHOT_VALUES, "items"]
+    dates = [r[0] for r in days.select("crawl_date").distinct().collect()]
+    return replace_dates(days.select(*columns), table_dir, dates).select(*columns)

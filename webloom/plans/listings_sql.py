@@ -88,3 +88,21 @@ SELECT user_id AS store_id,
        arg_max(score_delivery, (crawl_date, fetched_at, page_id, pos)) AS score_express_speed,
        min(crawl_date) AS first_seen, max(crawl_date) AS last_seen, count(*) AS items
 FROM valid GROUP BY user_id"""
+
+STORE_SNAPSHOT_HISTORY = _ITEMS + """
+SELECT user_id AS store_id, crawl_date,
+       arg_max(nick, (fetched_at, page_id, pos)) AS store_name,
+       arg_max(CASE WHEN is_tmall THEN 1 ELSE 0 END, (fetched_at, page_id, pos)) AS is_tmall,
+       arg_max(item_loc, (fetched_at, page_id, pos)) AS location_city,
+       arg_max(seller_credit, (fetched_at, page_id, pos)) AS credit_as_seller,
+       arg_max(score_desc, (fetched_at, page_id, pos)) AS score_goods_desc,
+       arg_max(score_service, (fetched_at, page_id, pos)) AS score_service_manner,
+       arg_max(score_delivery, (fetched_at, page_id, pos)) AS score_express_speed,
+       count(*) AS items
+FROM valid GROUP BY user_id, crawl_date"""
+
+CATEGORY_PRICE_REPORT = _ITEMS + """,
+p AS (SELECT *, CASE WHEN regexp_full_match(view_price, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(view_price AS DECIMAL(12,2)) END AS price FROM valid)
+SELECT crawl_date, class_one, class_two, class_three, count(*) AS items, count(DISTINCT user_id) AS stores, count(price) AS priced,
+       min(price) AS min_price, quantile_disc(price, 0.5) AS median_price, max(price) AS max_price
+FROM p GROUP BY ALL"""
