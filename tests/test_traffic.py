@@ -96,3 +96,22 @@ def test_odd_lines_parse_without_failing(spark):
     totals = {(r["report"], r["key"]): r["pv"] for r in T.six_reports(T.parsed_lines(lines)).collect()}
     assert totals[("total", None)] == 7
     assert sum(v for (rep, _), v in totals.items() if rep == "ip") == 7
+
+
+def test_visits_split_only_after_the_gap(spark):
+    rows = [("a", "10:00:00", "l1", "/in", "e", "k"), ("a", "10:29:59", "l2", "/x", None, None), ("a", "10:59:59", "l3", None, None, None),
+            ("a", "11:30:00", "l5", "/late", None, None), ("a", "11:30:00", "l4", "/next", None, None), ("b", "10:00:00", "l1", None, None, None),
+            ("b", None, "l9", "/never", None, None)]
+    lines = spark.createDataFrame([(ip, t and f"2026-03-02 {t}", *rest) for ip, t, *rest in rows],
+                                  "ip string, t string, line string, page string, engine string, keyword string")
+    found = T.visits(lines.withColumn("logged_at", F.to_timestamp("t"))).orderBy("ip", "started_at").collect()
+    assert [(r["ip"], r["ended_at"].strftime("%H:%M:%S"), r["pv"], r["entry_page"], r["exit_page"], r["keyword"]) for r in found] == [
+        ("a", "10:59:59", 3, "/in", None, "k"), ("a", "11:30:00", 2, "/next", "/late", None), ("b", "10:00:00", 1, None, None, None)]
+
+
+def test_visits_cover_every_counted_line(spark):
+    d = tables_dir("sf0.001")
+    visits = P.visitor_sessions(spark, d)
+    dated = P._parsed(spark, d).where("logged_at is not null").count()
+    assert visits.agg(F.sum("pv")).first()[0] == dated
+    assert visits.select("ip", "started_at").distinct().count() == visits.count()

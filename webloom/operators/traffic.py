@@ -168,3 +168,26 @@ def pv_per_ip_quantiles(fields: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p99"),
     )
+
+
+def visits(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each client's page views as visits; a line more than the gap after the client's previous one starts a new visit.
+
+    Lines of a client within one clock slot of the gap's length always belong together.  They are reduced to one row
+    first, inside each task, so what is sorted per client grows with the time covered and not with a crawler's lines.
+    """
+    gap = gap_minutes * 60
+    lines = parsed.select(F.inline(F.array(F.struct("ip", "logged_at", "line", "page", "engine", "keyword")))).where("logged_at is not null")
+    place = F.struct("logged_at", "line")
+    slots = lines.groupBy("ip", F.floor(F.unix_timestamp("logged_at") / gap).alias("_slot")).agg(
+        F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"), F.count(F.lit(1)).alias("pv"),
+        F.min_by(F.struct("page", "engine", "keyword"), place).alias("first"), F.max_by(F.struct("page"), place).alias("last"))
+    client = Window.partitionBy("ip").orderBy("_slot")
+    idle = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(client))
+    opened = slots.withColumn("_new", F.coalesce(idle > gap * 1_000_000, F.lit(True)).cast("int"))
+    numbered = opened.withColumn("_visit", F.sum("_new").over(client))
+    return numbered.groupBy("ip", "_visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("pv").alias("pv"),
+        F.min_by("first", "_slot").alias("first"), F.max_by("last", "_slot").alias("last")).select(
+        "ip", "started_at", "ended_at", "pv", F.col("first.page").alias("entry_page"), F.col("last.page").alias("exit_page"),
+        F.col("first.engine").alias("engine"), F.col("first.keyword").alias("keyword"))

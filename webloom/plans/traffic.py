@@ -100,3 +100,8 @@ def pv_per_ip_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
 def malformed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored line (re-deliveries included) that a report cannot read fully, with the reason."""
     return T.malformed_lines(T.log_fields(weblog_lines(spark, tables_dir)))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client with length, entry and exit page and the search that brought the visitor."""
+    return T.visits(_parsed(spark, tables_dir), gap_minutes)
