@@ -86,3 +86,19 @@ def test_community_sizes_cover_every_vertex(spark):
     assert sum(r["vertices"] for r in rows) == vertices
     total = P.total_weight(spark, d).first()["total_weight"]
     assert sum(r["total_degree"] for r in rows) == total
+
+
+def test_page_rank_against_plain_rounds(spark):
+    from webloom.operators.pagerank import page_rank
+    from webloom.session import TableCuts
+
+    edges = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 3), (4, 3), (4, 5)]  # 5 links to none, 4 has no incoming link
+    made = spark.createDataFrame([(a, b, 7) for a, b in edges], "src long, dst long, weight long")
+    got = {r["id"]: r["rank"] for r in page_rank(made, TableCuts(spark, "rank-test"), rounds=4).collect()}
+    out = {v: {b for a, b in edges if a == v} for v in range(1, 6)}
+    want = dict.fromkeys(out, 0.2)
+    for _ in range(4):
+        lost = sum(want[v] for v in out if not out[v])
+        want = {v: 0.03 + 0.85 * (sum(want[u] / len(out[u]) for u in out if v in out[u]) + lost / 5) for v in out}
+    assert got.keys() == want.keys() and all(abs(got[v] - want[v]) < 1e-12 for v in want)
+    assert abs(sum(got.values()) - 1) < 1e-12

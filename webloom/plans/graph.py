@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from webloom.operators import graph as G
 from webloom.operators import louvain as L
+from webloom.operators.pagerank import page_rank
 from webloom.sources.edges import edge_lines, parse_edge_lines, parse_ip_edge_lines
 from webloom.sources.sinks import read_level_vertices, write_level, write_q_history
 from webloom.session import TableCuts, scratch_dir
@@ -192,3 +193,8 @@ def community_sizes(spark: SparkSession, tables_dir: str, out_dir: str | None =
         F.sum("internal_weight").alias("internal_weight"),
         F.sum(F.col("node_weight") + F.col("internal_weight")).alias("total_degree"))
     return members.join(top, "community").select("community", "vertices", "internal_weight", "total_degree").orderBy(F.desc("vertices"), "community")
+
+
+def vertex_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every vertex of the edge list by influence, weights and repeated edges aside."""
+    return page_rank(_edges(spark, tables_dir), TableCuts(spark, "pagerank"))
