@@ -7,9 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Text handled at once inside a task; the working arrays are about ten times as large.
 SLICE_BYTES = 2 << 20
+#: Data that Spark hands to a Python worker at once; the worker and the JVM, beside its heap, hold a copy each.
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on the session sends batches of about ``BATCH_BYTES`` to Python workers (a longer row is alone)."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webloom.llm.arrow import Words, groups, mix, slices, texts, windows
+from webloom.llm.arrow import Words, groups, mix, slices, small_batches, texts, windows
 from webloom.llm.components import connected_components
 from webloom.session import TableCuts
 
@@ -207,6 +207,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows with this very text.  ``keeper`` marks the row to keep of each class; exactly repeated rows share the mark.
     Texts of fewer than five words, null and empty ones included, are linked to copies only.
     """
+    small_batches(docs.sparkSession)
     cuts = TableCuts(docs.sparkSession, "near-duplicates")
     rows = cuts.cut(_describe(docs, id_col, text_col))
     keep = ["n", "sketch", *(f"level{k}" for k in range(LEVELS))]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webloom.llm.arrow import slices, texts
+from webloom.llm.arrow import slices, small_batches, texts
 from webloom.llm.encoding import encoder, read_tokenizer
 from webloom.llm.ranks import number_within
 from webloom.session import TableCuts
@@ -34,6 +34,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, carry: list[st
     tokens is cut into pieces of that size, of which the first may be shorter.  With ``keep_ids`` a column
     ``ids`` holds the piece's ids as little-endian unsigned 32-bit integers.
     """
+    small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     rows = docs.select(F.struct(*carry).alias("document"), F.col(text_col).alias("_text"))
     fields = PIECES + ", ids binary" * keep_ids

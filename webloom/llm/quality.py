@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webloom.llm.arrow import Words, mix, slices, texts, windows
+from webloom.llm.arrow import Words, mix, slices, small_batches, texts, windows
 
 BUCKETS = 1 << 16
 #: The trusted multinomial is fitted on at most this many trusted documents (those with the smallest hashed ids).
@@ -120,6 +120,7 @@ def judge(docs: DataFrame, trusted: DataFrame, carry: list[str], id_col: str = "
     ``trusted`` holds the ids of documents known to be good; where it has none, only the plain rules
     decide.  A null text counts as empty and fails.  Repeated rows are judged one by one.
     """
+    small_batches(docs.sparkSession)
     ratios = log_ratios(bucket_counts(docs, trusted, id_col, text_col))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
     rows = docs.select(F.struct(*carry).alias("document"), F.col(text_col).alias("_text"))
