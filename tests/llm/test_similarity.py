@@ -54,6 +54,13 @@ def test_classes_and_links_match_all_pairs(spark, monkeypatch, small):
     assert got == expected(texts)
 
 
+def test_links_count_once_when_blocks_stay_empty(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ELEMENTS", 16)
+    texts = [t for seed in range(6) for t in near_copies(seed, 2)]
+    got = sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in near_duplicate_classes(documents(spark, texts)).collect())
+    assert got == expected(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     texts = corpus(8, 60)
     docs = documents(spark, texts)

@@ -189,8 +189,8 @@ def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shared += table @ table.T
         linked = shared >= (SIMILARITY - 1e-9) * (size[:, None] + size - shared)
         np.fill_diagonal(linked, False)
-        if block.min() != block.max():
-            linked &= block[:, None] != block
+        if not group.column("inside")[0].as_py():
+            linked &= block[:, None] != block  # none if the other block is empty
         links = linked.sum(1)
         root = _roots(len(sets), lambda i, others: linked[i, others])
         told = np.flatnonzero(links)
@@ -242,7 +242,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     exact = cuts.cut(whole.select("text_key", "component", "_blocks", "block", "_text")
                      .mapInArrow(sets, "text_key binary, component binary, _blocks int, block int, elements binary")
                      .select("text_key", "component", "block", "elements", _block_pairs("_blocks", "block").alias("_pair"))
-                     .select("text_key", "block", "elements", F.xxhash64("component", "_pair").alias("pair"))
+                     .select("text_key", "block", "elements", F.xxhash64("component", "_pair").alias("pair"),
+                             (F.col("_pair.i") == F.col("_pair.j")).alias("inside"))
                      .repartition("pair").sortWithinPartitions("pair").mapInArrow(_compare_sets, "a binary, b binary, links bigint"))
     links = exact.groupBy(F.col("b").alias("text_key")).agg(F.sum("links").alias("n_links"))
     classes = connected_components(exact, cuts).select(F.col("node").alias("text_key"), "component")
