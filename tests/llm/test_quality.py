@@ -1,8 +1,9 @@
+import random
 import re
 from collections import Counter
 
 import pytest
-from helpers import DOC_FIELDS, corpus, documents
+from helpers import DOC_FIELDS, corpus, documents, words
 
 from webloom.llm.quality import judge
 
@@ -39,6 +40,28 @@ def test_junk_unlike_trusted_texts_is_rejected(spark):
     assert not any(kept[i] for i in kept if i >= len(good))
 
 
+def test_clean_text_with_many_unlabelled_copies_is_kept(spark):
+    rng = random.Random(4)
+    vocabulary = words(rng, 3000)
+    good = [" ".join(rng.choices(vocabulary, k=120)) for _ in range(600)]
+    text = rng.choices(vocabulary, k=120)
+    near = [" ".join([*text[:i % 120], f"own{i}", *text[i % 120 + 1:]]) for i in range(150)]
+    docs = documents(spark, good + [" ".join(text)] * 150 + near)
+    rows = judge(docs, docs.where("doc_id < 600 and doc_id % 2 = 0"), ["doc_id"]).where("document.doc_id >= 600").collect()
+    assert len(rows) == 300 and all(r["kept"] for r in rows)
+
+
+def test_labelled_copies_count_once_too(spark):
+    rng = random.Random(5)
+    vocabulary = words(rng, 3000)
+    good = [" ".join(rng.choices(vocabulary, k=120)) for _ in range(300)]
+    docs = documents(spark, good + good[:1] * 200)
+    score = {r["document"]["doc_id"]: r["score"] for r in judge(docs, docs.where("doc_id % 2 = 0"), ["doc_id"]).collect()}
+    once = documents(spark, good)
+    alone = {r["document"]["doc_id"]: r["score"] for r in judge(once, once.where("doc_id % 2 = 0"), ["doc_id"]).collect()}
+    assert all(abs(score[i] - alone[i]) < 1e-9 for i in alone)
+
+
 @pytest.mark.parametrize("column", ["kept", "score"])
 def test_empty_table(spark, column):
     none = spark.createDataFrame([], DOC_FIELDS)

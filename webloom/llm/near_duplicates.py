@@ -129,14 +129,24 @@ def _block_pairs(blocks: str, block: str) -> Column:
         F.least(other, F.col(block)).alias("i"), F.greatest(other, F.col(block)).alias("j"))))
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
-    """``FILTER_BITS`` bits, of which those are set that a ``text_key`` of ``keys`` falls on."""
+def maybe_among(keys: DataFrame) -> Callable[[str], Column]:
+    """A test of a key column that is true for every ``text_key`` of ``keys``, and by chance for a few others.
+
+    It reads ``FILTER_BITS`` bits, of which those are set that a key falls on.
+    """
     bit = F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS))
     words = keys.select((bit / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(text_key), 64) as int))").alias("bits"))
     table = np.zeros(FILTER_BITS // 64, np.int64)
     for word, bits in words.groupBy("word").agg(F.bit_or("bits")).collect():
         table[word] = bits
-    return table
+    told = keys.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def is_set(hashes: pd.Series) -> pd.Series:
+        place = hashes.to_numpy() % FILTER_BITS
+        return pd.Series(told.value[place // 64] >> (place % 64) & 1 == 1)
+
+    return lambda column: is_set(F.xxhash64(column))
 
 
 def _candidates(found: DataFrame, cuts: TableCuts) -> DataFrame:
@@ -220,15 +230,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = (members.join(members.groupBy("component").agg(blocks.alias("_blocks")), "component")
                .select(F.col("node").alias("text_key"), F.coalesce("first_id", F.lit(0)).alias("_id"), "component", "_blocks",
                        F.pmod(F.xxhash64("node"), "_blocks").cast("int").alias("block")))
-    told = docs.sparkSession.sparkContext.broadcast(_filter(members))
-
-    @F.pandas_udf("boolean")
-    def may_have_partner(hashes: pd.Series) -> pd.Series:
-        place = hashes.to_numpy() % FILTER_BITS
-        return pd.Series(told.value[place // 64] >> (place % 64) & 1 == 1)
-
+    may_have_partner = maybe_among(members)
     whole = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
-    whole = whole.withColumn("text_key", F.unhex(F.md5("_text"))).where(may_have_partner(F.xxhash64("text_key")))
+    whole = whole.withColumn("text_key", F.unhex(F.md5("_text"))).where(may_have_partner("text_key"))
     whole = whole.join(members, ["text_key", "_id"])
 
     def sets(batches):

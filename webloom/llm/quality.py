@@ -3,6 +3,9 @@
 Words and word pairs are hashed into a fixed number of buckets.  Two multinomials over the buckets, one
 from the trusted texts and one from the whole corpus, give each document a mean log-likelihood ratio per
 n-gram; a fixed threshold decides on every document, so a rerun gives the same verdicts.
+
+Both multinomials count a text and its exact and near copies once.  Otherwise a text with many copies would make its
+own words common in the corpus, seem unlike the trusted texts, and be lost with all its copies.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webloom.llm.arrow import Words, mix, slices, small_batches, texts, windows
+from webloom.llm.near_duplicates import SHINGLE_WORDS, maybe_among
+from webloom.session import TableCuts
 
 BUCKETS = 1 << 16
 #: The trusted multinomial is fitted on at most this many trusted documents (those with the smallest hashed ids).
@@ -25,6 +30,8 @@ PSEUDO_COUNT = 4
 MIN_WORDS = 10
 REPEAT_WIDTH = 5
 MAX_REPEAT_PERCENT = 20
+#: Texts are near copies when at least ``ALIKE`` of this many samples of their word runs are the same.
+SAMPLES, ALIKE = 16, 10
 
 STATISTICS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
               "base_failed boolean, score double, kept boolean")
@@ -38,28 +45,79 @@ def ngram_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (grams % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([words.doc, words.doc[start]])
 
 
+def run_samples(words: Words, own: np.ndarray) -> np.ndarray:
+    """For each text ``SAMPLES`` hashes, each of which two texts share as often as they share word runs.
+
+    A text too short for a run is like its exact copies only; ``own`` has a hash of each text.
+    """
+    keys, start = windows(words.hashes(), words.doc, SHINGLE_WORDS)
+    doc = words.doc[start]
+    first = np.flatnonzero(np.diff(doc, prepend=-1))
+    out = np.repeat(own.astype(np.uint64)[:, None], SAMPLES, 1)
+    for k in range(SAMPLES if len(first) else 0):
+        out[doc[first], k] = np.minimum.reduceat(mix(keys ^ mix(np.uint64([k + 1]))), first)
+    return mix(out ^ np.arange(1, SAMPLES + 1, dtype=np.uint64))
+
+
+def later_copies(found: DataFrame, cuts: TableCuts) -> DataFrame:
+    """``text_key`` of each text of ``found`` that is a near copy of one with a smaller key."""
+    samples = found.select("text_key", F.explode("samples").alias("sample"))
+    shared = cuts.cut(samples.groupBy("sample").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last")).where("first < last"))
+    met = samples.join(shared, "sample").where("first < text_key")
+    return met.groupBy("text_key", "first").count().where(F.col("count") >= ALIKE).select("text_key").distinct()
+
+
+def counted_texts(marked: DataFrame, cuts: TableCuts) -> DataFrame:
+    """``_text, _corpus, _trusted``: one text of all that are copies, and which multinomials it counts in.
+
+    Most texts have no copy and are taken where they stand; only those that may have one are exchanged.
+    """
+
+    def sample(batches):
+        for part in slices(batches, "_text"):
+            own = part.column("text_key").to_numpy()
+            found = run_samples(Words(part.column("_text")), own).view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * SAMPLES), pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays([part.column("text_key"), part.column("_trusted"), lists], ["text_key", "_trusted", "samples"])
+
+    found = cuts.cut(marked.mapInArrow(sample, "text_key bigint, _trusted boolean, samples array<bigint>")
+                     .groupBy("text_key").agg(F.count(F.lit(1)).alias("n_rows"), F.max("_trusted").alias("_trusted"), F.first("samples").alias("samples")))
+    later = later_copies(found, cuts).withColumn("_later", F.lit(True))
+    later_trusted = later_copies(found.where("_trusted"), cuts).withColumn("_later_trusted", F.lit(True))
+    told = cuts.cut(found.join(later, "text_key", "left").join(later_trusted, "text_key", "left")
+                    .select("text_key", (F.col("n_rows") == 1).alias("_single"), F.col("_later").isNull().alias("_corpus"),
+                            (F.col("_trusted") & F.col("_later_trusted").isNull()).alias("_trusted"),
+                            (F.col("_later").isNull() & F.col("_later_trusted").isNull()).alias("_first")))
+    may_have_copy = maybe_among(told.where("not (_single and _first)"))("text_key")
+    alone = marked.where(~may_have_copy).select("_text", F.lit(True).alias("_corpus"), "_trusted")
+    others = marked.where(may_have_copy).groupBy("text_key").agg(F.first("_text").alias("_text"))
+    return alone.union(others.join(told.where("_corpus or _trusted"), "text_key").select("_text", "_corpus", "_trusted"))
+
+
 def bucket_counts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``bucket, corpus, trusted``: n-grams in all documents and in those whose id is in ``trusted``.
+    """``bucket, corpus, trusted``: n-grams in all documents and in those whose id is in ``trusted``, copies left out.
 
     Tasks add up their own counts first, so at most ``BUCKETS`` rows leave each of them.
     """
     ids = (trusted.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
            .orderBy(F.xxhash64("_id"), "_id").limit(MAX_TRUSTED).withColumn("_trusted", F.lit(True)))
-    marked = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-              .join(F.broadcast(ids), "_id", "left").select("_text", F.coalesce("_trusted", F.lit(False)).alias("_trusted")))
+    marked = (docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
+              .join(F.broadcast(ids), "_id", "left")
+              .select(F.xxhash64("_text").alias("text_key"), "_text", F.coalesce("_trusted", F.lit(False)).alias("_trusted")))
 
     def count(batches):
         total = np.zeros((2, BUCKETS), np.int64)
         for part in slices(batches, "_text"):
-            bucket, doc = ngram_buckets(Words(texts(part, "_text")))
-            total[0] += np.bincount(bucket, minlength=BUCKETS)
-            good = part.column("_trusted").to_numpy(zero_copy_only=False).astype(bool)
-            total[1] += np.bincount(bucket[good[doc]], minlength=BUCKETS)
-        used = np.flatnonzero(total[0])
+            bucket, doc = ngram_buckets(Words(part.column("_text")))
+            for k, name in enumerate(("_corpus", "_trusted")):
+                counts = part.column(name).to_numpy(zero_copy_only=False).astype(bool)
+                total[k] += np.bincount(bucket[counts[doc]], minlength=BUCKETS)
+        used = np.flatnonzero(total.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])],
                                          ["bucket", "corpus", "trusted"])
 
-    found = marked.mapInArrow(count, "bucket bigint, corpus bigint, trusted bigint")
+    found = (counted_texts(marked, TableCuts(docs.sparkSession, "quality"))
+             .mapInArrow(count, "bucket bigint, corpus bigint, trusted bigint"))
     return found.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
 
 
