@@ -65,7 +65,11 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document under a unigram vocabulary."""
+    """Tokens of every document under a unigram vocabulary.
+
+    The pieces and scores come from a BPE model, whose scores are merge ranks.  The model itself cuts texts in another
+    way, so these are not its own counts and do not tell how many tokens it would make.
+    """
     vocabulary = token_counts.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), vocabulary)
 
