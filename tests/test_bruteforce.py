@@ -36,7 +36,7 @@ def test_a_level_is_never_worse_than_its_start(spark):
 
 
 def test_descent_matches_numpy_on_the_ad_log(spark):
-    prep = C.prepare(spark, tables_dir("sf0.001"))
+    prep = C.prepare(C._instances(spark, tables_dir("sf0.001")))
     n = prep.dictionary_size
     rows = prep.valid.select("instance_id", "clicks", "impressions", "indices", "counts").collect()
     x = np.zeros((len(rows), n + 1))

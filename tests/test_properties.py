@@ -51,13 +51,13 @@ def test_total_weight_is_kept_by_compression(spark):
     from webloom.operators import louvain as L
 
     levels = L.louvain(edges, max_levels=2)
-    weights = [r.extra["total_weight"] for r in levels]
+    weights = [G.total_weight(r.vertices).first()[0] for r in levels]
     assert len(set(weights)) == 1
 
 
 def test_example_weights_sum_to_impressions(spark):
     d = tables_dir("odd")
-    prep = C.prepare(spark, d)
+    prep = C.prepare(C._instances(spark, d))
     from webloom.operators import features as FE
 
     ex = FE.labelled_examples(prep.valid).agg(F.sum("weight").alias("w"),
