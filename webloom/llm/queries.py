@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webloom.llm import hamming, mixing, near_duplicates, packing, personal_data, quality, sharding, substrings, token_counts, token_files
+from webloom.llm import (byte_pairs, filter_audit, hamming, mixing, near_duplicates, packing, personal_data, quality, sharding, substrings,
+                         token_counts, token_files)
 from webloom.session import scratch_dir
 from webloom.sources.tables import read_table
 
@@ -88,3 +89,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings, by their signs, to every one whose id is divisible by 50."""
     codes = hamming.sign_codes(read_table(spark, tables_dir, "embeddings"))
     return hamming.nearest_codes(codes, codes.where("id % 50 = 0"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document by a table of byte pair ranks, decode the ids again and sum up both."""
+    tables = byte_pairs.BytePairs(byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    encoded = byte_pairs.encode_texts(read_table(spark, tables_dir, "documents"), tables, carry=["doc_id"])
+    decoded = byte_pairs.decode_ids(encoded, tables)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and together, in every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
