@@ -99,8 +99,15 @@ class TableCuts:
         path = getattr(df, "_cut_path", None)
         if path is None or path not in self._made:
             return
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        self._delete(path)
+
+    def _delete(self, path: str) -> None:
+        hpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         fs.delete(hpath, True)
         self._made.discard(path)
+
+    def clear(self) -> None:
+        """Delete all tables that this object wrote and has not released."""
+        for path in sorted(self._made):
+            self._delete(path)
