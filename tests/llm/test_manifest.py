@@ -60,10 +60,10 @@ def check(docs):
     return got
 
 
-@pytest.mark.parametrize("n, sources", [(1, ["a"]), (3, ["a"]), (4, ["a"]), (2, ["b", None]), (47, ["a", "a", "B", None, "é", "", "a"])])
+@pytest.mark.parametrize("n, sources", [(1, ["a"]), (4, ["a"]), (2, ["b", None]), (28, ["a"]), (90, ["a"] * 5 + ["B", None, "é", ""]), (33, range(31))])
 def test_proofs_match_a_plain_climb(spark, n, sources):
     texts = [None, "", "one\ntwo", "é日本", "x" * 5000, "\n", "same", "same"]
-    check(documents(spark, [texts[i % len(texts)] for i in range(n)], sources))
+    check(documents(spark, [texts[i % len(texts)] for i in range(n)], [s if s is None else str(s) for s in sources]))
 
 
 def test_nulls_and_repeated_rows_are_leaves(spark):
