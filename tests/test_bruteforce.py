@@ -2,37 +2,130 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from webloom.operators import graph as G
 from webloom.operators import logistic as LR
 from webloom.operators import louvain as L
+from webloom.operators.components import connected_components
 from webloom.plans import ctr as C
 from webloom.plans import graph as PG
+from webloom.session import TableCuts
 
 from oracle import tables_dir
 
 
-@pytest.mark.parametrize("variant", ["outlink", "undirected"])
-def test_planted_blocks_are_found(spark, variant):
+def modularity(home, edges):
+    total = sum(w for *_, w in edges)
+    degree, inside = Counter(), 0
+    for a, b, w in edges:
+        inside += w * (home[a] == home[b])
+        degree[home[a]] += w
+        degree[home[b]] += w
+    return inside / total - sum((k / 2 / total) ** 2 for k in degree.values())
+
+
+def serial_communities(edges):
+    """Louvain with one vertex moving at a time."""
+    links = {}
+    for a, b, w in edges:
+        links.setdefault(a, Counter())[b] += w
+        links.setdefault(b, Counter())[a] += w
+    total, home = 2 * sum(w for *_, w in edges), {v: v for v in links}
+    while True:
+        degree = {v: sum(near.values()) for v, near in links.items()}
+        at, size, moves, settled = {v: v for v in links}, Counter(degree), 0, False
+        while not settled:
+            settled = True
+            for v, near in links.items():
+                size[at[v]] -= degree[v]
+                pull = Counter({at[v]: 0})
+                for u, w in near.items():
+                    if u != v:
+                        pull[at[u]] += w
+                gain = {c: w - degree[v] * size[c] / total for c, w in pull.items()}
+                best = max(gain, key=gain.get)
+                if gain[best] > gain[at[v]] + 1e-9:
+                    at[v], settled, moves = best, False, moves + 1
+                size[at[v]] += degree[v]
+        if not moves:
+            return home
+        home = {v: at[c] for v, c in home.items()}
+        merged = {}
+        for v, near in links.items():
+            for u, w in near.items():
+                merged.setdefault(at[v], Counter())[at[u]] += w
+        links = merged
+
+
+def membership(levels):
+    return {r["id"]: r["community"] for r in L.final_membership([r.vertices for r in levels]).collect()}
+
+
+def test_planted_blocks_are_found(spark):
     rng = random.Random(5)
     rows = [(a, b, 1) for block in range(6) for a in range(block * 10, block * 10 + 10) for b in range(block * 10, block * 10 + 10) if a != b]
     rows += [(rng.randrange(60), rng.randrange(60), 1) for _ in range(20)]  # links between blocks
-    edges = spark.createDataFrame(rows, "src bigint, dst bigint, weight bigint")
-    levels = L.louvain(edges, variant)
+    levels = L.louvain(spark.createDataFrame(rows, "src bigint, dst bigint, weight bigint"))
     assert all(a.q < b.q for a, b in zip(levels, levels[1:]))
-    home = {r["id"]: r["community"] for r in L.final_membership([r.vertices for r in levels]).collect()}
-    whole = sum(len({home[v] for v in range(block * 10, block * 10 + 10)}) == 1 for block in range(6))
-    assert whole == 6 and len(set(home.values())) >= 3
+    home = membership(levels)
+    assert len({(v // 10, c) for v, c in home.items()}) == len(set(home.values())) == 6
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_communities_are_nearly_as_good_as_serial_ones(spark, folder):
+    edges = PG.edge_list(spark, tables_dir(folder))
+    rows = [tuple(r) for r in edges.collect()]
+    levels = L.louvain(edges)
+    home = membership(levels)
+    assert abs(modularity(home, rows) - levels[-1].q) < 1e-9
+    assert modularity(home, rows) > modularity(serial_communities(rows), rows) - 0.05
+    part = {r["node"]: r["component"] for r in connected_components(edges.toDF("a", "b", "w"), TableCuts(spark, "parts")).collect()}
+    assert home.keys() == part.keys() and len({(home[v], part[v]) for v in home}) == len(set(home.values()))
+
+
+def test_communities_are_refined_into_connected_parts(spark):
+    # one community of two triangles that nothing links, and a pair
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 1), (4, 5, 1), (5, 6, 1), (6, 4, 1), (7, 8, 1), (1, 7, 1)], "src long, dst long, weight long")
+    state = G.initial_communities(edges, G.UNDIRECTED).withColumn("community", F.when(F.col("id") < 7, 9).otherwise(7).cast("bigint"))
+    parts = {r["id"]: r["part"] for r in L.refine(state, edges, 16, TableCuts(spark, "refine")).collect()}
+    assert parts == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 7, 8: 7}
+
+
+def test_a_hot_community_is_split_between_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        cuts = TableCuts(spark, "hot")
+        new = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+        moved = cuts.cut(spark.range(60000).repartition(16).select(
+            "id", F.col("id").alias("community"), *[F.lit(1).cast("bigint").alias(c) for c in G.STATE_COLUMNS[2:]],
+            new.alias("new_community"), F.lit(True).alias("changed"), F.lit(True).alias("has_neighbours")))
+        state = L.apply_moves(moved, cuts.cut(L.community_totals(moved)))
+        assert {r["community"]: r["sigma_tot"] for r in state.collect()}[0] == 40000
+        assert "skew=true" in state._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
-def test_a_level_is_never_worse_than_its_start(spark):
-    merged = G.merge_edges(PG.edge_list(spark, tables_dir("sf0.001")))
-    one = L.louvain_level(G.initial_communities(merged), merged)
-    more = L.louvain_level(one.vertices, merged)
-    assert more.q >= one.q > 0 and more.q - one.q <= 10 * L.Q_TOLERANCE
+@pytest.mark.parametrize("seed", [None, 1])
+def test_components_of_a_sorted_chain_take_few_passes(spark, seed):
+    nodes = list(range(1, 601))
+    if seed:
+        random.Random(seed).shuffle(nodes)
+    pairs = [*zip(nodes, nodes[1:]), (-5, -5), (-7, -6), (-6, -7)]
+    cuts = TableCuts(spark, "chain")
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(pairs, "a long, b long"), cuts).collect()}
+    assert found == {**dict.fromkeys(nodes, 1), -5: -5, -6: -7, -7: -7}
+    assert cuts._n < 2 * 16  # two tables a pass
 
 
 def test_descent_matches_numpy_on_the_ad_log(spark):

@@ -1,4 +1,4 @@
-import gzip
+import datetime
 import os
 import tempfile
 
@@ -10,6 +10,7 @@ from webloom.plans import ctr as C
 from webloom.plans import listings as PL
 from webloom.session import TableCuts
 from webloom.sources import adlog, edges, shop, sinks
+from webloom.sources.tables import read_table
 
 from oracle import tables_dir
 
@@ -18,31 +19,65 @@ def _tmp():
     return tempfile.mkdtemp(prefix="webloom-test-")
 
 
-def test_tsv_side_tables_round_trip(spark):
-    d = tables_dir("sf0.001")
+def test_click_tables_survive_as_tab_separated_text(spark):
+    d, out = tables_dir("odd"), _tmp()
+    for name in ("ad_log", "user_profiles", *adlog.TOKEN_TABLES.values()):
+        table = read_table(spark, d, name)
+        table.select(F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in table.columns])).write.text(f"{out}/{name}.tsv")
+    stored, back = adlog.stored_click_tables(spark, d), adlog.click_tables_from_text(spark, out)
+    same = lambda x, y: sorted(map(tuple, x.collect()), key=repr) == sorted(map(tuple, y.collect()), key=repr)
+    assert same(stored.log, back.log) and same(stored.profiles, back.profiles)
+    assert all(same(stored.tokens[kind], back.tokens[kind]) for kind in stored.tokens)
+
+
+def test_page_archive_keeps_every_character(spark):
+    # made-up pages for the test
+    item = '{"nid":"1","raw_title":"t","user_id":"2"}'
+    config = lambda items: f'    g_page_config = {{"mods":{{"itemlist":{{"data":{{"auctions":[{items}]}}}}}}}};\n'
+    html = ["<html>\r\n" + config(item) + "\u2028 \t日本</html>", "no end\n\n", "", None, config(""), "    g_page_config = {\"mods\";\n"]
+    day = datetime.date(2026, 3, 2)
+    rows = [(i, "a", "b", "c", "d", i, day, None, f"http://shop.example/{i}", text) for i, text in enumerate(html)]
+    fields = ("page_id long, class_one string, class_two string, class_three string, class_four string, page_no int, crawl_date date, "
+              "fetched_at timestamp, url string, html string")
     out = _tmp()
-    log = adlog.ad_log(spark, d)
-    log.write.option("sep", "\t").option("quote", "").csv(os.path.join(out, "ad"))
-    back = adlog.ad_log_tsv(spark, os.path.join(out, "ad"))
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, log.collect()), key=repr)
-    tokens = adlog.token_table(spark, d, "query")
-    tokens.write.option("sep", "\t").option("quote", "").csv(os.path.join(out, "q"))
-    back_tokens = adlog.token_table_tsv(spark, os.path.join(out, "q"))
-    assert sorted(FE.dedupe_tokens(back_tokens).collect()) == sorted(FE.dedupe_tokens(tokens).collect())
-    prof = adlog.user_profiles(spark, d)
-    prof.write.option("sep", "\t").option("quote", "").option("nullValue", "").csv(os.path.join(out, "u"))
-    back_prof = adlog.user_profiles_tsv(spark, os.path.join(out, "u"))
-    assert sorted(FE.profile_attrs(back_prof).collect()) == sorted(FE.profile_attrs(prof).collect())
-
-
-def test_gzip_page_archive_reads_whole_pages(spark):
+    shop.write_page_archive(spark.createDataFrame(rows + rows[:1], fields), out)
+    pages = shop.archived_pages(spark, out)
+    assert pages.columns == shop.PAGE_COLUMNS
+    assert {r["page_id"]: r["html"] or "" for r in pages.collect()} == {i: text or "" for i, text in enumerate(html)}
+    report = {r["page_id"]: (r["status"], r["items"], r["valid_items"]) for r in PL.page_archive_report(spark, out, f"{out}/report").collect()}
+    assert report == {0: ("read", 1, 0), 4: ("read", 0, 0), 5: ("unreadable", 0, 0), **{i: ("blocked", 0, 0) for i in (1, 2, 3)}}
+    assert {r["url"][-1] for r in spark.read.parquet(f"{out}/report/refetch").collect()} == set("1235")
+
+
+def test_listings_of_an_archive_are_those_of_the_table(spark):
+    pages, out = shop.search_pages(spark, tables_dir("sf0.001")), _tmp()
+    shop.write_page_archive(pages, f"{out}/archive")
+    from_files = PL.run_listings_job(spark, shop.archived_pages(spark, f"{out}/archive"), f"{out}/files").collect()
+    assert sorted(from_files) == sorted(PL.run_listings_job(spark, pages, f"{out}/table").collect())
+    valid = sum(r["valid_items"] for r in PL.page_archive_report(spark, f"{out}/archive").collect())
+    assert valid == sum(r["rows"] for r in from_files if r["table_name"] == "goods_base_info") > 0
+
+
+def test_search_requests_from_a_category_file(spark):
     out = _tmp()
-    # made-up page for the test
-    html = "<html>\n<script>\n    g_page_config = {\"mods\":{\"itemlist\":{\"data\":{\"auctions\":[]}}}};\n</script>\n</html>\n"
-    with gzip.open(os.path.join(out, "p1.html.gz"), "wt", encoding="utf-8") as f:
-        f.write(html)
-    pages = shop.page_archive(spark, out).collect()
-    assert len(pages) == 1 and pages[0]["html"] == html
+    with open(f"{out}/categories.tsv", "w", encoding="utf-8") as f:
+        f.write("7\tHome\tKitchen\tpots\tsteel pot\n8\tHome\tGarden\ttools\tspade\n")
+    found = PL.search_requests(spark, out, pages=2, categories=shop.category_file(spark, f"{out}/categories.tsv", "class_two = 'Kitchen'"))
+    assert sorted(r["url"].split("?q=")[1] for r in found.collect()) == ["pots%20steel%20pot", "pots%20steel%20pot&bcoffset=1&s=44"]
+
+
+def test_edges_are_read_from_delimited_files_with_a_quarantine(spark):
+    # made-up edge lines, malformed ones included
+    out = _tmp()
+    os.mkdir(f"{out}/in")
+    for name, text in (("a.txt", "1|2|3\n 4 | 5 \r\n1 2\n"), ("b.txt", "6|7|x\n\n8|9")):
+        with open(f"{out}/in/{name}", "w") as f:
+            f.write(text)
+    found = edges.load_edges(edges.edge_files(spark, f"{out}/in"), out, delimiter="|")
+    assert sorted(found.collect()) == [(1, 2, 3), (4, 5, 1), (8, 9, 1)]
+    assert sorted(spark.read.parquet(f"{out}/quarantine").collect()) == [
+        ("a.txt", "1 2", "token_count"), ("b.txt", "", "token_count"), ("b.txt", "6|7|x", "bad_weight")]
+    assert spark.read.parquet(f"{out}/report").collect() == [(3, 3)]
 
 
 def test_self_loop_option_keeps_classic_behaviour(spark):
@@ -90,8 +125,6 @@ def test_saved_model_scores_like_the_trained_weights(spark):
     from webloom.operators import logistic as LR
 
     res = LR.train_sgd(prep.valid, prep.dictionary_size, iterations=3)
-    import datetime
-
     path = C.save_model(res.weights, prep.dictionary, _tmp(), datetime.datetime(2026, 3, 9, 12, 30))
     assert path.endswith("model_202603091230")
     direct = {r["instance_id"]: r["probability"] for r in LR.score(prep.valid, res.weights).collect()}

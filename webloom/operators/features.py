@@ -54,15 +54,15 @@ def enrich_impressions(log: DataFrame, query: DataFrame, keyword: DataFrame, tit
     size.  Pass stored side tables: AQE splits a hot query or user across tasks only where no
     aggregate stands right below the join.
     """
-    def side(df: DataFrame, key: str, col: str) -> DataFrame:
-        return df.select(F.col("id").alias(key), F.col("tokens").alias(col))
-
-    out = (log.join(side(query, "query_id", "query_tokens"), "query_id")
-           .join(side(keyword, "keyword_id", "keyword_tokens"), "keyword_id")
-           .join(side(title, "title_id", "title_tokens"), "title_id")
-           .join(side(description, "description_id", "description_tokens"), "description_id")
-           .join(profiles.select("user_id", F.col("attrs").alias("profile")), "user_id"))
-    return out
+    sides = {"query": query, "keyword": keyword, "title": title, "description": description}
+    return attach_tokens(log, sides).join(profiles.select("user_id", F.col("attrs").alias("profile")), "user_id")
+
+
+def attach_tokens(rows: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
+    """Add the four token lists of rows that have all of them, by query, keyword, title and description id."""
+    for kind in ("query", "keyword", "title", "description"):
+        rows = rows.join(sides[kind].select(F.col("id").alias(f"{kind}_id"), F.col("tokens").alias(f"{kind}_tokens")), f"{kind}_id")
+    return rows
 
 
 def pair_hits(tokens: Column, query_tokens: Column) -> Column:

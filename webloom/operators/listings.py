@@ -116,6 +116,20 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where("not readable").select("page_id", "crawl_date").dropDuplicates(["page_id"])
 
 
+def page_report(requests: DataFrame, parsed: DataFrame) -> DataFrame:
+    """What each requested page gave: ``status`` (read, unreadable, blocked), its items and its valid ones.
+
+    ``parsed`` holds the requested pages as :func:`parse_pages` returns them; a page that is not there was blocked.
+    """
+    found = parsed.groupBy("page_id").agg(F.max("readable").alias("readable"))
+    items = items_of(parsed)
+    counts = items.groupBy("page_id").agg(F.count(F.lit(1)).alias("items"), F.count_if(F.size(missing_fields(items)) == 0).alias("valid_items"))
+    status = F.when(F.col("readable").isNull(), "blocked").when(F.col("readable"), "read").otherwise("unreadable")
+    number = lambda name: F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+    return (requests.join(found, "page_id", "left").join(counts, "page_id", "left")
+            .select("page_id", "crawl_date", "page_no", "url", status.alias("status"), number("items"), number("valid_items")))
+
+
 def missing_fields(items: DataFrame) -> Column:
     return F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in ITEM_FIELDS]), lambda x: x.isNotNull())
 

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from webloom.operators import features as FE
 from webloom.operators import logistic as LR
+from webloom.operators.quasi_newton import train_quasi_newton
 from webloom.session import TableCuts, scratch_dir
-from webloom.sources.adlog import TOKEN_TABLES, ad_log, token_table, user_profiles
+from webloom.sources.adlog import TOKEN_TABLES, ClickTables, ad_log, stored_click_tables, token_table, user_profiles
+
+ALGORITHMS = ("SGD", "LBFGS")
 
 
 @dataclass
@@ -32,11 +35,11 @@ class Prepared:
         return FE.valid_instances(self.encoded)
 
 
-def _sides(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _sides(tables: ClickTables) -> dict[str, DataFrame]:
     """The deduped side tables, stored so that joins with them can split hot keys."""
-    cuts = TableCuts(spark, "sides")
-    sides = {kind: cuts.cut(FE.dedupe_tokens(token_table(spark, tables_dir, kind))) for kind in TOKEN_TABLES}
-    sides["profile"] = cuts.cut(FE.profile_attrs(user_profiles(spark, tables_dir)))
+    cuts = TableCuts(tables.log.sparkSession, "sides")
+    sides = {kind: cuts.cut(FE.dedupe_tokens(raw)) for kind, raw in tables.tokens.items()}
+    sides["profile"] = cuts.cut(FE.profile_attrs(tables.profiles))
     return sides
 
 
@@ -45,9 +48,18 @@ def _enrich(log: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
                                  sides["profile"])
 
 
-def _instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = stored_click_tables(spark, tables_dir)
+    return _enrich(tables.log, _sides(tables))
+
+
+def numbered_instances(tables: ClickTables) -> DataFrame:
     """Enriched impressions with ids that hold within one read."""
-    return _enrich(FE.number_rows(ad_log(spark, tables_dir)), _sides(spark, tables_dir))
+    return _enrich(FE.number_rows(tables.log), _sides(tables))
+
+
+def _instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return numbered_instances(stored_click_tables(spark, tables_dir))
 
 
 def prepare(enriched: DataFrame, name: str = "ctr") -> Prepared:
@@ -77,33 +89,35 @@ def numbered_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = _enrich(ad_log(spark, tables_dir), _sides(spark, tables_dir))
+    enriched = _enriched(spark, tables_dir)
     return enriched.select(
         "clicks", "impressions", "ad_id", "advertiser_id", "position", "query_id", "keyword_id", "title_id",
         "description_id", "user_id", "query_tokens", "keyword_tokens", "title_tokens", "description_tokens", "profile")
 
 
 def token_match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pair-count match of query tokens against keyword, title and description tokens per distinct id combination."""
-    enriched = _enrich(ad_log(spark, tables_dir), _sides(spark, tables_dir))
-    combos = enriched.select("query_id", "keyword_id", "title_id", "description_id", "query_tokens",
-                             "keyword_tokens", "title_tokens", "description_tokens").dropDuplicates(
-        ["query_id", "keyword_id", "title_id", "description_id"])
+    """Pair-count match of query tokens against keyword, title and description tokens per distinct id combination.
+
+    Combinations are found from ids alone; only then are token lists attached.
+    """
+    tables = stored_click_tables(spark, tables_dir)
+    sides, ids = _sides(tables), ["query_id", "keyword_id", "title_id", "description_id"]
+    known = tables.log.join(sides["profile"].select("user_id"), "user_id", "left_semi").select(*ids).distinct()
+    combos = FE.attach_tokens(TableCuts(spark, "combinations").cut(known), sides)
     hits = FE.with_token_hits_exprs()
-    return combos.select("query_id", "keyword_id", "title_id", "description_id", hits[0].alias("hits_keyword"),
-                         hits[1].alias("hits_title"), hits[2].alias("hits_description"))
+    return combos.select(*ids, hits[0].alias("hits_keyword"), hits[1].alias("hits_title"), hits[2].alias("hits_description"))
 
 
 def query_ad_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.cross_counts(_enrich(ad_log(spark, tables_dir), _sides(spark, tables_dir)), "2")
+    return FE.cross_counts(_enriched(spark, tables_dir), "2")
 
 
 def user_advertiser_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.cross_counts(_enrich(ad_log(spark, tables_dir), _sides(spark, tables_dir)), "3")
+    return FE.cross_counts(_enriched(spark, tables_dir), "3")
 
 
 def query_advertiser_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FE.cross_counts(_enrich(ad_log(spark, tables_dir), _sides(spark, tables_dir)), "4")
+    return FE.cross_counts(_enriched(spark, tables_dir), "4")
 
 
 def expand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,23 +193,22 @@ def mean_absolute_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(LR.mean_absolute_error(examples, "p"),)], "mae double")
 
 
-def _vector_examples(prep: Prepared) -> DataFrame:
-    """Labelled examples with Spark ML sparse vectors (slot i = feature id i, slot 0 unused)."""
-    from pyspark.ml.feature import CountVectorizerModel
+def train_lbfgs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights 1..n at the minimum of the L1 objective, found by the quasi-Newton solver."""
+    prep = prepare(_instances(spark, tables_dir))
+    return fit_model(prep, "LBFGS", "L1")
 
-    tokens = F.flatten(F.transform(F.arrays_zip("indices", "counts"),
-                                   lambda p: F.array_repeat(p["indices"].cast("string"), p["counts"])))
-    ex = FE.labelled_examples(prep.valid.withColumn("_tok", tokens))
-    vocab = [str(i) for i in range(prep.dictionary_size + 1)]
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="_tok", outputCol="features")
-    return cv.transform(ex)
 
+def fit_model(prep: Prepared, algorithm: str = "SGD", penalty: str = "L1", iterations: int = 50) -> DataFrame:
+    """``feature_id, weight`` of a click model trained by gradient descent (SGD) or a quasi-Newton method (LBFGS).
 
-def train_lbfgs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weights 1..n of the L-BFGS model (Spark ML, no intercept, weighted examples, 50 iterations)."""
-    prep = prepare(_instances(spark, tables_dir))
-    model = LR.train_lbfgs(_vector_examples(prep), iterations=50, penalty="L1")
-    return LR.coefficient_table(spark, model, prep.dictionary_size)
+    Descent takes at most ``iterations`` steps; the other goes on to the minimum.
+    """
+    if algorithm not in ALGORITHMS:
+        raise ValueError(f"algorithm must be one of {ALGORITHMS}, got {algorithm!r}")
+    if algorithm == "SGD":
+        return LR.train_sgd(prep.valid, prep.dictionary_size, iterations=iterations, penalty=penalty, cuts=prep.cuts).weights
+    return train_quasi_newton(prep.valid, prep.dictionary_size, penalty, cuts=prep.cuts).weights
 
 
 def save_model(weights: DataFrame, dictionary: DataFrame, out_dir: str, at: datetime.datetime) -> str:
@@ -218,31 +231,78 @@ def score_with_saved_model(spark: SparkSession, model_path: str, features: DataF
     return score_features(features, spark.read.parquet(f"{model_path}/dictionary"), spark.read.parquet(f"{model_path}/weights"))
 
 
+@dataclass
+class Split:
+    """Impressions of four fifths of the users, prepared for training, and the valid ones of the others."""
+
+    train: Prepared
+    held_out: DataFrame
+    held_out_features: DataFrame
+
+
+def split_users(instances: DataFrame) -> Split:
+    """Hold out the users whose id is divisible by 5, so that no user is on both sides."""
+    held_out = F.col("user_id") % 5 == 0
+    cuts = TableCuts(instances.sparkSession, "split")
+    stored = cuts.cut(instances)
+    valid = FE.valid_instances(stored.where(held_out))
+    features = cuts.cut(FE.instance_feature_counts(valid))
+    return Split(prepare(stored.where(~held_out), name="ctr-holdout"), valid.select(*FE.INSTANCE_COLUMNS, "advertiser_id"), features)
+
+
+def score_held_out(split: Split, weights: DataFrame, out_dir: str) -> DataFrame:
+    """Write every valid held-out impression with its click probability to ``<out_dir>/scored`` and read it back."""
+    scores = score_features(split.held_out_features, split.train.dictionary, weights)
+    split.held_out.join(scores, "instance_id").write.mode("overwrite").parquet(f"{out_dir}/scored")
+    return split.held_out.sparkSession.read.parquet(f"{out_dir}/scored")
+
+
+def held_out_metrics(scored: DataFrame, cuts: TableCuts) -> tuple[float | None, float | None]:
+    """AUC, which tells probabilities apart to 6 decimals, and MAE; none where the rows do not allow any."""
+    examples = FE.labelled_examples(scored)
+    found = (LR.area_under_roc(examples.withColumn("score", F.round("probability", 6)), "score", cuts),
+             LR.mean_absolute_error(examples, "probability"))
+    auc, mae = (None if math.isnan(x) else x for x in found)
+    return auc, mae
+
+
 def ctr_holdout_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on four fifths of the users and report AUC and MAE on the impressions of the others.
 
-    Users whose id is divisible by 5 are held out, so no user is on both sides.  Every scored row of theirs goes to
-    ``<out_dir>/scored``.  AUC tells probabilities apart to 6 decimals.
+    Every scored row of theirs goes to ``<out_dir>/scored``.
     """
-    out_dir = out_dir or scratch_dir(spark, "ctr-holdout")
-    held_out = F.col("user_id") % 5 == 0
-    instances = TableCuts(spark, "split").cut(_instances(spark, tables_dir))
-    prep = prepare(instances.where(~held_out), name="ctr-holdout")
-    model = LR.train_sgd(prep.valid, prep.dictionary_size, penalty="L1", cuts=prep.cuts)
-    valid = FE.valid_instances(instances.where(held_out))
-    scores = score_features(FE.instance_feature_counts(valid), prep.dictionary, model.weights)
-    valid.select(*FE.INSTANCE_COLUMNS).join(scores, "instance_id").write.mode("overwrite").parquet(f"{out_dir}/scored")
-    scored = spark.read.parquet(f"{out_dir}/scored")
-    examples = FE.labelled_examples(scored)
-    auc = LR.area_under_roc(examples.withColumn("score", F.round("probability", 6)), "score", prep.cuts)
-    mae = LR.mean_absolute_error(examples, "probability")
-    known = lambda x: None if math.isnan(x) else x
+    split = split_users(_instances(spark, tables_dir))
+    scored = score_held_out(split, fit_model(split.train), out_dir or scratch_dir(spark, "ctr-holdout"))
     size = FE.training_size(scored).first()
     return spark.createDataFrame(
-        [(prep.valid.count(), size["instances"], size["examples"], known(auc), known(mae))],
+        [(split.train.valid.count(), size["instances"], size["examples"], *held_out_metrics(scored, split.train.cuts))],
         "train_instances bigint, holdout_instances bigint, holdout_examples bigint, auc double, mae double")
 
 
+def compare_algorithms(tables: ClickTables, out_dir: str | None = None) -> DataFrame:
+    """AUC and MAE on held-out users for each training algorithm and penalty, to choose one.
+
+    Features are prepared once for all.  The scored rows of each model go to ``<out_dir>/<algorithm>_<penalty>/scored``.
+    """
+    spark = tables.log.sparkSession
+    out_dir = out_dir or scratch_dir(spark, "ctr-comparison")
+    split = split_users(numbered_instances(tables))
+    rows = []
+    for algorithm in ALGORITHMS:
+        for penalty in LR.PENALTIES:
+            scored = score_held_out(split, fit_model(split.train, algorithm, penalty), f"{out_dir}/{algorithm}_{penalty}")
+            rows.append((algorithm, penalty, *held_out_metrics(scored, split.train.cuts)))
+    return spark.createDataFrame(rows, "algorithm string, penalty string, auc double, mae double")
+
+
+def advertiser_click_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clicks that the L2 model expects of each advertiser's held-out impressions, beside the clicks there were."""
+    split = split_users(_instances(spark, tables_dir))
+    scored = score_held_out(split, fit_model(split.train, penalty="L2"), out_dir or scratch_dir(spark, "ctr-forecast"))
+    return scored.groupBy("advertiser_id").agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+                                               F.sum(F.col("impressions") * F.col("probability")).alias("predicted_clicks"))
+
+
 def query_ad_ranking(spark: SparkSession, tables_dir: str, best: int = 3) -> DataFrame:
     """For each search query the ads with the highest predicted click-through rate (L2 model), to choose what to show."""
     prep, model = _sgd(spark, tables_dir, "L2")
@@ -255,18 +315,19 @@ def query_ad_ranking(spark: SparkSession, tables_dir: str, best: int = 3) -> Dat
             .select("query_id", "rank", "ad_id", "predicted_ctr", "impressions"))
 
 
-def ctr_training_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, iterations: int = 50,
+def ctr_training_job(tables: ClickTables, out_dir: str | None = None, iterations: int = 50, algorithm: str = "SGD",
                      penalty: str = "L1", at: datetime.datetime | None = None) -> DataFrame:
-    """Whole job: features, dictionary, L1 descent, training-set AUC and MAE, saved model."""
-    prep = prepare(_instances(spark, tables_dir), name="ctr-job")
-    res = LR.train_sgd(prep.valid, prep.dictionary_size, iterations=iterations, penalty=penalty, cuts=prep.cuts)
-    scored = prep.cuts.cut(LR.score(prep.valid, res.weights))
+    """Whole job: features, dictionary, training, AUC and MAE on the training rows, saved model."""
+    spark = tables.log.sparkSession
+    prep = prepare(numbered_instances(tables), name="ctr-job")
+    weights = prep.cuts.cut(fit_model(prep, algorithm, penalty, iterations))
+    scored = prep.cuts.cut(LR.score(prep.valid, weights))
     examples = FE.labelled_examples(scored)
     auc = LR.area_under_roc(examples, "probability", prep.cuts)
     mae = LR.mean_absolute_error(examples, "probability")
     size = FE.training_size(prep.valid).first()
     out_dir = out_dir or scratch_dir(spark, "ctr-model")
-    save_model(res.weights, prep.dictionary, out_dir, at or datetime.datetime.now(datetime.timezone.utc))
+    save_model(weights, prep.dictionary, out_dir, at or datetime.datetime.now(datetime.timezone.utc))
     return spark.createDataFrame(
         [(int(size["instances"]), int(size["examples"]), int(prep.dictionary_size), auc, mae)],
         "instances bigint, examples bigint, dictionary_size int, auc double, mae double")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from webloom.operators import graph as G
 from webloom.operators import louvain as L
+from webloom.operators.components import connected_components
 from webloom.operators.pagerank import page_rank
-from webloom.sources.edges import edge_lines, parse_edge_lines, parse_ip_edge_lines
+from webloom.sources.edges import edge_files, edge_lines, load_edges, parse_edge_lines, parse_ip_edge_lines
 from webloom.sources.sinks import read_level_vertices, write_level, write_q_history
 from webloom.session import TableCuts, scratch_dir
 
@@ -28,9 +29,12 @@ def _ip_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_ip_edge_lines(edge_lines(spark, tables_dir, "ip_edge_lines"))[0]
 
 
-def edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted edges ``src, dst, weight`` of the integer edge list, one per accepted line."""
-    return _edges(spark, tables_dir)
+def edge_list(spark: SparkSession, tables_dir: str, side_dir: str | None = None, delimiter: str = " ") -> DataFrame:
+    """Accepted edges ``src, dst, weight`` of the integer edge list, one per accepted line.
+
+    ``side_dir`` (default: a fresh folder beside the checkpoints) gets the rejected lines and both counts.
+    """
+    return load_edges(edge_lines(spark, tables_dir), side_dir or scratch_dir(spark, "edge-list"), delimiter=delimiter)
 
 
 def edge_list_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +42,9 @@ def edge_list_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_edge_lines(edge_lines(spark, tables_dir))[1]
 
 
-def ip_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ip_edges(spark, tables_dir)
+def ip_edge_list(spark: SparkSession, tables_dir: str, side_dir: str | None = None, delimiter: str = " ") -> DataFrame:
+    """As :func:`edge_list`, for the list of edges between IPv4 addresses."""
+    return load_edges(edge_lines(spark, tables_dir, "ip_edge_lines"), side_dir or scratch_dir(spark, "ip-edge-list"), ip=True, delimiter=delimiter)
 
 
 def ip_edge_list_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,20 +96,23 @@ def louvain_first_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("new_community").alias("to_community"), F.col("changed").alias("moved"))
 
 
+def _first_level(spark: SparkSession, tables_dir: str) -> L.LevelResult:
+    cuts = TableCuts(spark, "louvain-level")
+    merged = cuts.cut(G.merge_edges(_edges(spark, tables_dir)))
+    return L.louvain_level(G.initial_communities(merged, G.UNDIRECTED), merged, cuts=cuts)
+
+
 def louvain_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First Louvain level of the edge graph: ``pass, moved`` per pass with the level's Q and cycles."""
-    merged = G.merge_edges(_edges(spark, tables_dir))
-    res = L.louvain_level(G.initial_communities(merged), TableCuts(spark, "louvain-level").cut(merged))
+    """First Louvain level of the edge graph: ``pass, moved`` per pass with the level's modularity and cycles."""
+    res = _first_level(spark, tables_dir)
     rows = [(i + 1, int(n), float(res.q), res.cycles, res.communities) for i, n in enumerate(res.moves_per_pass)]
     return spark.createDataFrame(rows, "pass int, moved bigint, q double, cycles int, communities bigint")
 
 
 def compress_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertex state of the graph compressed after the first level: one vertex per community."""
-    merged = G.merge_edges(_edges(spark, tables_dir))
-    cuts = TableCuts(spark, "louvain-compress")
-    res = L.louvain_level(G.initial_communities(merged), cuts.cut(merged), cuts=cuts)
-    state, new_edges = G.compress_graph(res.vertices, res.edges)
+    res = _first_level(spark, tables_dir)
+    state, new_edges = G.compress_graph(res.vertices, res.edges, G.UNDIRECTED)
     out_w = new_edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_weight"))
     return state.join(out_w, "id", "left").select(
         *G.STATE_COLUMNS, F.coalesce("out_weight", F.lit(0).cast("bigint")).alias("out_weight"))
@@ -112,10 +120,7 @@ def compress_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def community_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, community, sigma_tot)`` per vertex after the first Louvain level."""
-    merged = G.merge_edges(_edges(spark, tables_dir))
-    cuts = TableCuts(spark, "louvain-snapshot")
-    res = L.louvain_level(G.initial_communities(merged), cuts.cut(merged), cuts=cuts)
-    return G.community_snapshot(res.vertices)
+    return G.community_snapshot(_first_level(spark, tables_dir).vertices)
 
 
 @dataclass
@@ -126,8 +131,11 @@ class CommunityJob:
 
 
 def run_community_job(spark: SparkSession, edges: DataFrame, out_dir: str | None = None,
-                      variant: str = G.OUTLINK) -> CommunityJob:
-    """Multi-level Louvain with every level and the cumulative Q history written to ``out_dir``."""
+                      variant: str = G.UNDIRECTED) -> CommunityJob:
+    """Multi-level Louvain with every level and the cumulative Q history written to ``out_dir``.
+
+    ``variant="outlink"`` lets vertices see only the communities that their own links lead to.
+    """
     out_dir = out_dir or scratch_dir(spark, "communities")
     history: list[tuple[int, float]] = []
 
@@ -150,7 +158,27 @@ def louvain_communities(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return _membership_from_saved(spark, job)
 
 
+def edge_file_communities(spark: SparkSession, path: str, delimiter: str = ",", out_dir: str | None = None) -> DataFrame:
+    """Whole job on the text files under ``path``: final community of every vertex, levels and Q history saved.
+
+    ``out_dir`` also gets the rejected lines and the number of accepted ones.
+    """
+    out_dir = out_dir or scratch_dir(spark, "communities")
+    job = run_community_job(spark, load_edges(edge_files(spark, path), out_dir, delimiter=delimiter), out_dir)
+    return _membership_from_saved(spark, job)
+
+
+def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The part of the graph that each vertex is connected with, named by its smallest id, and that part's size."""
+    cuts = TableCuts(spark, "components")
+    ends = _edges(spark, tables_dir).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    found = cuts.cut(connected_components(ends, cuts))
+    sizes = cuts.cut(found.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    return found.join(sizes, "component").select(F.col("node").alias("id"), "component", "size")
+
+
 def louvain_undirected_communities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As :func:`louvain_communities`, with the variant named, whatever the default."""
     job = run_community_job(spark, _edges(spark, tables_dir), out_dir, variant=G.UNDIRECTED)
     return _membership_from_saved(spark, job)
 
@@ -171,7 +199,7 @@ def final_membership(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def level_modularity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per saved level: the job's clamped out-link Q and the standard modularity on the input graph."""
+    """Per saved level: a clamped Q that counts out-links only, and the standard modularity on the input graph."""
     edges = _edges(spark, tables_dir)
     job = run_community_job(spark, edges, out_dir)
     input_edges = G.merge_edges(edges)
@@ -179,7 +207,9 @@ def level_modularity(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rows = []
     for i, r in enumerate(job.levels):
         membership = L.final_membership(saved[: i + 1])
-        rows.append((r.level, float(r.q), L.standard_modularity(membership, input_edges), int(r.communities),
+        m = int(G.total_weight(r.vertices).first()[0] or 0)
+        q = L.modularity_score(r.vertices, L.neighbour_communities(r.vertices, r.edges), m)
+        rows.append((r.level, q, L.standard_modularity(membership, input_edges), int(r.communities),
                      r.passes, ",".join(str(x) for x in r.moves_per_pass)))
     return spark.createDataFrame(rows, "level int, q double, modularity double, communities bigint, passes int, moves_per_pass string")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from webloom.operators import listings as LI
 from webloom.session import TableCuts, scratch_dir
-from webloom.sources.shop import category_tree, search_pages
+from webloom.sources.shop import archived_pages, category_tree, search_pages
 from webloom.sources.sinks import replace_dates, write_text_table
 
 
@@ -17,9 +17,11 @@ def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LI.category_levels(category_tree(spark, tables_dir))
 
 
-def search_requests(spark: SparkSession, tables_dir: str, pages: int = 5,
-                    base_url: str = LI.DEFAULT_SEARCH_BASE) -> DataFrame:
-    return LI.search_requests(LI.category_levels(category_tree(spark, tables_dir)), pages, base_url)
+def search_requests(spark: SparkSession, tables_dir: str, pages: int = 5, base_url: str = LI.DEFAULT_SEARCH_BASE,
+                    categories: DataFrame | None = None) -> DataFrame:
+    """Search URLs for the stored category tree, or for other ``categories``, for example from ``category_file``."""
+    categories = category_tree(spark, tables_dir) if categories is None else categories
+    return LI.search_requests(LI.category_levels(categories), pages, base_url)
 
 
 def page_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +75,8 @@ def run_listings_job(spark: SparkSession, pages: DataFrame, out_dir: str, on_err
                      text: bool = False) -> DataFrame:
     """Extract, validate and write the four listing tables partitioned by crawl_date.
 
+    ``pages`` are stored rows (``search_pages``) or files (``archived_pages``).
+
     A run replaces the partitions of every crawl date among its pages, in all tables, also where it has no rows for
     them; other dates stay.  Invalid items go to ``<out_dir>/quarantine`` and pages with unreadable JSON to
     ``<out_dir>/unreadable_pages``.  Returns this run's rows per (table_name, crawl_date).
@@ -104,6 +108,20 @@ def listings_extraction(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return run_listings_job(spark, search_pages(spark, tables_dir), out_dir)
 
 
+def page_archive_report(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per page of an archive, whether it was readable and how many items it gave.
+
+    The URLs of blocked and unreadable pages go to ``<out_dir>/refetch``.
+    """
+    out_dir = out_dir or scratch_dir(spark, "archive-report")
+    pages = archived_pages(spark, archive_dir)
+    parsed = TableCuts(spark, "archive").cut(LI.parse_pages(pages))
+    LI.page_report(pages.drop("html"), parsed).write.mode("overwrite").parquet(f"{out_dir}/report")
+    report = spark.read.parquet(f"{out_dir}/report")
+    report.where("status <> 'read'").select("page_id", "url", "status").write.mode("overwrite").parquet(f"{out_dir}/refetch")
+    return report
+
+
 def category_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price level, items and stores per product category and crawl date."""
     return LI.category_prices(_valid(spark, tables_dir))

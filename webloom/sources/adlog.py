@@ -1,11 +1,12 @@
 """Click-log inputs: the ad impression log, four token side tables and user profiles.
 
-Stored tables are read with :func:`read_table`; the ``*_tsv`` readers take the classic
-tab-separated text files with fixed schemas (no inference) for the same data.
+They are stored tables or the classic tab-separated text files of the same data.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,18 @@ TOKEN_TABLES = {"query": "query_tokens", "keyword": "keyword_tokens", "title": "
                 "description": "description_tokens"}
 
 
+PROFILE_SCHEMA = "user_id bigint, gender int, age int"
+
+
+@dataclass
+class ClickTables:
+    """The inputs of the click jobs; each of ``tokens`` has ``id`` and ``tokens``, the raw pipe-joined text."""
+
+    log: DataFrame
+    tokens: dict[str, DataFrame]
+    profiles: DataFrame
+
+
 def ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ad_log").select(*AD_LOG_COLUMNS)
 
@@ -34,16 +47,19 @@ def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "user_profiles").select("user_id", "gender", "age")
 
 
-def ad_log_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """The 12-field tab-separated ad log, read with its fixed schema (no quoting, no inference)."""
-    return spark.read.schema(AD_LOG_SCHEMA).csv(path, sep="\t", quote="", header=False, mode="PERMISSIVE")
+def stored_click_tables(spark: SparkSession, tables_dir: str) -> ClickTables:
+    return ClickTables(ad_log(spark, tables_dir), {kind: token_table(spark, tables_dir, kind) for kind in TOKEN_TABLES},
+                       user_profiles(spark, tables_dir))
 
 
-def token_table_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """``id<TAB>tok|tok|...`` lines."""
-    return spark.read.schema("id bigint, tokens string").csv(path, sep="\t", quote="", header=False)
+def _tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Tab-separated text without header or quoting; an empty field is a NULL."""
+    return spark.read.schema(schema).csv(path, sep="\t", quote="", header=False, mode="PERMISSIVE")
 
 
-def user_profiles_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """``user_id<TAB>gender<TAB>age`` lines; missing values are empty fields."""
-    return spark.read.schema("user_id bigint, gender int, age int").csv(path, sep="\t", quote="", header=False)
+def click_tables_from_text(spark: SparkSession, folder: str) -> ClickTables:
+    """The same tables from six tab-separated files (or folders of them) with fixed schemas, ``<folder>/<table>.tsv``."""
+    read = lambda table, schema: _tsv(spark, f"{folder}/{table}.tsv", schema)
+    lists = lambda table: read(table, "id bigint, tokens string").select("id", F.coalesce("tokens", F.lit("")).alias("tokens"))
+    return ClickTables(read("ad_log", AD_LOG_SCHEMA), {kind: lists(table) for kind, table in TOKEN_TABLES.items()},
+                       read("user_profiles", PROFILE_SCHEMA))

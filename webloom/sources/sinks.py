@@ -18,7 +18,7 @@ def write_level(level: int, vertices: DataFrame, edges: DataFrame, out_dir: str,
         edges.select(F.format_string("Edge(%d,%d,%d)", "src", "dst", "weight").alias("value")
                      ).write.mode("overwrite").text(epath)
         return
-    vertices.select("id", "community", "sigma_tot", "internal_weight", "node_weight").write.mode("overwrite").parquet(vpath)
+    vertices.write.mode("overwrite").parquet(vpath)
     edges.select("src", "dst", "weight").write.mode("overwrite").parquet(epath)
 
 
