@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webloom.llm.arrow import slices, small_batches, texts
+from webloom.llm.arrow import release_memory, slices, small_batches, texts
 from webloom.llm.encoding import encoder, read_tokenizer
 from webloom.llm.ranks import number_within
 from webloom.session import TableCuts
@@ -55,6 +55,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, carry: list[st
             columns = [part.column("document").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
                        pa.array([zlib.crc32(b) for b in blobs], pa.int64()), pa.array(blobs, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns[: len(names)], names)
+            del ids, blobs, columns
+            release_memory()
 
     return (rows.mapInArrow(cut, StructType([rows.schema["document"], *StructType.fromDDL(fields)]))
             .select("document.*", *names[1:]))
