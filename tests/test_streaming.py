@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from webloom.streaming import traffic as ST
 
 # made-up access-log lines for the test
@@ -52,3 +54,32 @@ def test_hourly_stream_sets_late_lines_aside(spark):
                         max_files_per_trigger=1).awaitTermination()
     got = sorted((r["hour_start"].timestamp(), r["pv"], r["late"]) for r in ST.read_hourly_pv(spark, out).collect())
     assert got == [(t0, 2, 1), (t0 + 5 * 3600, 1, 0)]
+
+
+def test_ledger_stays_small_over_many_batches(spark):
+    path = tempfile.mkdtemp(prefix="webloom-ledger-")
+    ledger = ST.FileLedger(spark, path, merge_every=4)
+    arrived = "timestamp '2026-03-02 00:00:00' as arrived_at"
+    for n in range(14):
+        if n == 9:  # a restarted stream goes on with the same folder
+            ledger = ST.FileLedger(spark, path, merge_every=4)
+        batch = spark.range(n, n + 2).selectExpr("concat('f', id) as file_name", arrived, "'x' as line")  # one name was in the batch before
+        new = [r["file_name"] for r in ledger.new_deliveries(batch, n).collect()]
+        assert new == ([f"f{n + 1}"] if n else ["f0", "f1"])
+        again = [r["file_name"] for r in ledger.new_deliveries(batch, n).collect()]  # a retry reads the same files
+        assert again == new
+    assert {r["file_name"] for r in ledger.before(14).collect()} == {f"f{n}" for n in range(15)}
+    assert len(ledger.folders.numbers("merged")) <= 2 and len(ledger.folders.numbers()) <= 2 * 4
+
+
+def test_a_stop_inside_the_first_batch_recovers(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="webloom-stop-")
+    watch, out, ckpt = os.path.join(base, "watch"), os.path.join(base, "out"), os.path.join(base, "ckpt")
+    _land(watch, "one.log", [LINE.format(ip=i, h=0) for i in (1, 2, 3)], 1772409601)
+    start = lambda: ST.traffic_stream_reports(spark, watch, out, ckpt, trigger={"availableNow": True}).awaitTermination()
+    with monkeypatch.context() as broken:
+        broken.setattr(ST.T, "six_reports", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            start()
+    start()
+    assert _totals(spark, out) == [(1772409600, 3)]
