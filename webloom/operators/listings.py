@@ -225,14 +225,15 @@ def summarise_store_days(rows: DataFrame) -> DataFrame:
     return agg.select("store_id", "crawl_date", *[F.col(f"_v.{c}").alias(c) for c in SNAPSHOT_VALUES], "items", "seen_key")
 
 
-def snapshot_of_day(day: DataFrame) -> DataFrame:
-    """Rows of one crawl date from :func:`summarise_store_days` in the form of the store table."""
-    return day.select("store_id", *SNAPSHOT_VALUES, F.col("crawl_date").alias("first_seen"),
-                      F.col("crawl_date").alias("last_seen"), "items", "seen_key")
+def snapshot_of_days(days: DataFrame) -> DataFrame:
+    """Rows from :func:`summarise_store_days` of any crawl dates in the form of the store table, the latest row's values."""
+    latest = days.groupBy("store_id").agg(F.max_by(F.struct(*SNAPSHOT_VALUES), "seen_key").alias("_v"), F.min("crawl_date").alias("first_seen"),
+                                          F.max("crawl_date").alias("last_seen"), F.sum("items").alias("items"), F.max("seen_key").alias("seen_key"))
+    return latest.select("store_id", "_v.*", "first_seen", "last_seen", "items", "seen_key")
 
 
 def merge_store_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one crawl date (from :func:`snapshot_of_day`) into the current store table.
+    """Merge new crawl dates (from :func:`snapshot_of_days`) into the current store table.
 
     New stores are inserted; an existing store takes the batch values only when the batch's latest
     row is newer; dates widen and item counts add up.  Callers skip crawl dates already applied, so

@@ -134,9 +134,9 @@ def _store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_crawl_dates(days: DataFrame, table_dir: str) -> DataFrame:
-    """Merge store days, one crawl date after another, into the store table under ``table_dir`` and return it.
+    """Merge the store days of all new crawl dates into the store table under ``table_dir`` and return it.
 
-    Every merge writes a new version of the table and then records its crawl date with that version.  Recorded dates
+    A merge writes a new version of the table and then records its crawl dates with that version.  Recorded dates
     are skipped, so a date counts once, and a merge that broke off is done again over its unfinished version.
     """
     spark, stores, applied = days.sparkSession, f"{table_dir}/stores", f"{table_dir}/applied"
@@ -144,19 +144,20 @@ def merge_crawl_dates(days: DataFrame, table_dir: str) -> DataFrame:
     record([])
     done = {r["crawl_date"]: r["version"] for r in spark.read.schema("crawl_date date, version int").parquet(applied).collect()}
     version = max(done.values(), default=0)
-    schema = LI.snapshot_of_day(days).schema
+    schema = LI.snapshot_of_days(days).schema
     current = lambda: (spark.read.schema(schema).parquet(f"{stores}/version={version}") if version else spark.createDataFrame([], schema))
     dates = {r[0] for r in days.select("crawl_date").distinct().collect()} - set(done)
-    for date in sorted(dates, key=lambda d: (d is not None, d)):
-        day = LI.snapshot_of_day(days.where(F.col("crawl_date").eqNullSafe(F.lit(date).cast("date"))))
-        LI.merge_store_snapshot(current(), day).write.mode("overwrite").parquet(f"{stores}/version={version + 1}")
+    if dates:
+        known = spark.createDataFrame([(d,) for d in dates], "_date date")
+        new = days.join(F.broadcast(known), F.col("crawl_date").eqNullSafe(F.col("_date")), "left_semi")
+        LI.merge_store_snapshot(current(), LI.snapshot_of_days(new)).write.mode("overwrite").parquet(f"{stores}/version={version + 1}")
         version += 1
-        record([(date, version)])
+        record([(date, version) for date in dates])
     return current()
 
 
 def store_snapshot_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """One current record per store, in a stored table into which every crawl date is merged once (latest row wins)."""
+    """One current record per store, in a stored table that counts every crawl date once (latest row wins)."""
     table_dir = table_dir or scratch_dir(spark, "stores")
     return merge_crawl_dates(_store_days(spark, tables_dir), table_dir).drop("seen_key")
 
