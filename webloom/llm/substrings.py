@@ -27,8 +27,10 @@ from webloom.session import TableCuts
 
 WIDTH = 100
 ANCHOR = WIDTH - 63  # bytes; a string of WIDTH then holds 64 of them
-#: Low bits of a position that break ties between equal hashes, so texts may have 256 MB.
+#: Low bits of a position that break ties between equal hashes.
 PLACE_BITS = np.uint64(28)
+#: Bytes in which anchors are looked for at once; longer texts are taken in parts, which bounds the working arrays too.
+PART_BYTES = 1 << 24
 #: Bits that tell which anchors may repeat.  With many more anchors than bits all pass, and grouping decides alone.
 FILTER_BITS = 26
 #: Bytes of different contexts whose suffixes are sorted together.
@@ -53,12 +55,22 @@ def _hashes(data: np.ndarray, width: int, power: np.ndarray, inverse: np.ndarray
     return mix((total[width:] - total[:-width]) * inverse[: len(data) - width + 1])
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, bounds: np.ndarray, part_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each anchor its hash, that of its context, the first string start it is the anchor of, and their number.
 
     ``bounds`` are where the texts in ``data`` begin, and its end; strings stay in one text.  The context is what the
-    anchor's strings cover.
+    anchor's strings cover.  Each string starts in one part of ``part_bytes``; an anchor with strings in two parts is
+    given twice, each time with the strings of one.
     """
+    found = []
+    for begin in range(0, max(1, len(data) - WIDTH + 1), part_bytes):
+        part = data[begin : begin + part_bytes + WIDTH - 1]
+        anchor, context, first, count = _anchors(part, np.clip(bounds - begin, 0, len(part)))
+        found.append((anchor, context, first + begin, count))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     none = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     if len(data) < WIDTH:
         return none
@@ -87,7 +99,7 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _repeated_anchors(docs: DataFrame) -> np.ndarray:
+def _repeated_anchors(docs: DataFrame, part_bytes: int) -> np.ndarray:
     """Two rows of ``2**FILTER_BITS`` bits by the first bits of an anchor's hash.
 
     The first is set where anchors occur more than once, the second where they do so in different contexts.
@@ -97,7 +109,7 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text"):
-            found = np.stack(anchors(*_bytes(part.column("_text")))[:2], 1)
+            found = np.stack(anchors(*_bytes(part.column("_text")), part_bytes)[:2], 1)
             found = found[np.lexsort(found.T[::-1])]
             found = found[np.append([True, True], (found[2:] != found[:-2]).any(1))[: len(found)]]  # two of a kind tell all
             edges = np.searchsorted(found[:, 0] >> np.uint64(64 - deal), np.arange((1 << deal) + 1))
@@ -211,23 +223,25 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield sort_held()
 
 
-def remove_repeated_passages(docs: DataFrame, carry: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, carry: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text",
+                             part_bytes: int = PART_BYTES) -> DataFrame:
     """``carry`` columns (default: the id) of every row, and ``n_bytes, n_removed, n_spans, kept`` (the bytes that stay).
 
     A byte goes if a string of ``WIDTH`` bytes covers it that also starts earlier: in a document with a smaller id, or
     earlier in the same one.  Null ids come first; of different texts with one id the order is that of their hashes, and
-    exactly repeated rows are one document.  Strings never cross documents.  Null texts are empty.
+    exactly repeated rows are one document.  Strings never cross documents.  Null texts are empty.  Texts above
+    ``part_bytes`` are searched in parts, with the same result.
     """
     cuts = TableCuts(docs.sparkSession, "passages")
     text = F.coalesce(text_col, F.lit(""))
     own = [F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63))).alias("_id"), F.xxhash64(text).alias("_hash")]
     rows = docs.select(*own, text.alias("_text"))
-    told = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(rows))
+    told = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(rows, part_bytes))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text"):
             data, bounds = _bytes(part.column("_text"))
-            found = anchors(data, bounds)
+            found = anchors(data, bounds, part_bytes)
             bit = (found[0] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             again, differ = (row[bit >> 3] >> (7 - (bit & 7)) & 1 == 1 for row in told.value)
             anchor, context, start, count = (column[again] for column in found)
