@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webloom.llm.arrow import Words, mix, slices, small_batches, texts, windows
+from webloom.llm.arrow import Words, mix, release_memory, slices, small_batches, texts, windows
 from webloom.llm.near_duplicates import SHINGLE_WORDS, maybe_among
 from webloom.session import TableCuts
 
@@ -79,6 +79,8 @@ def counted_texts(marked: DataFrame, cuts: TableCuts) -> DataFrame:
             found = run_samples(Words(part.column("_text")), own).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * SAMPLES), pa.array(found.ravel()))
             yield pa.RecordBatch.from_arrays([part.column("text_key"), part.column("_trusted"), lists], ["text_key", "_trusted", "samples"])
+            del found, lists
+            release_memory()
 
     found = cuts.cut(marked.mapInArrow(sample, "text_key bigint, _trusted boolean, samples array<bigint>")
                      .groupBy("text_key").agg(F.count(F.lit(1)).alias("n_rows"), F.max("_trusted").alias("_trusted"), F.first("samples").alias("samples")))
@@ -112,6 +114,8 @@ def bucket_counts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
             for k, name in enumerate(("_corpus", "_trusted")):
                 counts = part.column(name).to_numpy(zero_copy_only=False).astype(bool)
                 total[k] += np.bincount(bucket[counts[doc]], minlength=BUCKETS)
+            del bucket, doc
+            release_memory()
         used = np.flatnonzero(total.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])],
                                          ["bucket", "corpus", "trusted"])
@@ -188,6 +192,8 @@ def judge(docs: DataFrame, trusted: DataFrame, carry: list[str], id_col: str = "
         for part in slices(batches, "_text"):
             found = statistics(texts(part, "_text"), shared.value)
             yield pa.RecordBatch.from_arrays([part.column("document"), *(pa.array(found[n]) for n in names)], ["document", *names])
+            del found
+            release_memory()
 
     schema = StructType([rows.schema["document"], *StructType.fromDDL(STATISTICS)])
     return rows.mapInArrow(work, schema)
