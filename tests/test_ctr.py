@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,30 @@ def test_holdout_and_ranking(spark):
         ranks.setdefault(r["query_id"], []).append((r["rank"], -round(r["predicted_ctr"], 6), r["ad_id"]))
     assert all([x[0] for x in v] == list(range(1, len(v) + 1)) and len(v) <= 3 for v in ranks.values())
     assert all([x[1:] for x in v] == sorted(x[1:] for x in v) for v in ranks.values())
+
+
+def test_ridge_steps_match_numpy_with_features_in_several_blocks(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(300):
+        ids = sorted({1, *rng.choice(np.arange(2, 60), 3).tolist(), 60 + i // 2})
+        shown = int(rng.integers(1, 9))
+        rows.append((i, int(rng.integers(0, shown + 1)), shown, ids, rng.integers(1, 3, len(ids)).tolist()))
+    data = spark.createDataFrame(rows, "instance_id long, clicks long, impressions long, indices array<int>, counts array<int>")
+    x = np.zeros((300, 221))
+    for i, _, _, ids, counts in rows:
+        x[i, ids] = counts
+    c, m = (np.array([r[k] for r in rows], float) for k in (1, 2))
+    w = np.zeros(221)
+    for t in range(1, 51):
+        eta = 1 / math.sqrt(t)
+        new = w * (1 - eta * 0.01) - eta * (x.T @ (m / (1 + np.exp(-(x @ w))) - c)) / m.sum()
+        done = t >= 2 and np.linalg.norm(new - w) < 0.01 * max(np.linalg.norm(new), 1)
+        w = new
+        if done:
+            break
+    cuts = TableCuts(spark, "ridge-test")
+    res = LR.train_sgd(data, 220, penalty="L2", tolerance=0.01, cuts=cuts)
+    got = [r["weight"] for r in res.weights.orderBy("feature_id").collect()]
+    assert res.converged and res.iterations == t
+    assert np.max(np.abs(np.array(got) - w[1:])) < 1e-9
