@@ -38,3 +38,12 @@ def test_rows_are_enriched_with_lists_and_join_the_longest_last(spark):
     row = enriched.where(F.col("ad_id") == 8).first()
     assert (row["query_tokens"], row["title_tokens"], row["description_tokens"], row["profile"]) == (["a", "a", "b"], [], ["b", "b", "a"], ["1", "1"])
     assert enriched.count() == 3 and enriched.columns[0] == "description_id"
+
+
+def test_features_are_counted_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(FE, "TASK_ROWS", 2)
+    rows = spark.range(100)
+    assert FE.spread(rows, 100, "id").rdd.getNumPartitions() == 50
+    log, sides = click_tables(spark)
+    plan = FE.cross_counts(log, sides, "2")._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
