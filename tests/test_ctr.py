@@ -171,3 +171,10 @@ def test_ridge_steps_match_numpy_with_features_in_several_blocks(spark):
     got = [r["weight"] for r in res.weights.orderBy("feature_id").collect()]
     assert res.converged and res.iterations == t
     assert np.max(np.abs(np.array(got) - w[1:])) < 1e-9
+
+
+def test_instances_alike_in_the_trained_features_are_merged(spark):
+    rows = [(i, 1.0, 2.0, [1, 10 + i], [2, 1]) for i in range(20)] + [(20, 0.0, 5.0, [40], [1])]
+    data = spark.createDataFrame(rows, "instance_id long, c double, m double, indices array<int>, counts array<int>")
+    found = LR.merged_terms(data, spark.createDataFrame([(1,)], "feature_id int"), TableCuts(spark, "merge-test"))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(0.0, 5.0, LR.LOSS, 0), (20.0, 40.0, LR.LOSS, 0), (20.0, 40.0, 1, 2)]
