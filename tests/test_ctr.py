@@ -178,3 +178,13 @@ def test_instances_alike_in_the_trained_features_are_merged(spark):
     data = spark.createDataFrame(rows, "instance_id long, c double, m double, indices array<int>, counts array<int>")
     found = LR.merged_terms(data, spark.createDataFrame([(1,)], "feature_id int"), TableCuts(spark, "merge-test"))
     assert sorted(tuple(r)[1:] for r in found.collect()) == [(0.0, 5.0, LR.LOSS, 0), (20.0, 40.0, LR.LOSS, 0), (20.0, 40.0, 1, 2)]
+
+
+def test_ridge_steps_store_one_table_each(spark):
+    cuts = TableCuts(spark, "ridge-tables")
+    counts = []
+    for steps in (2, 4):
+        before = cuts._n
+        LR.train_sgd(_small_training(spark), 3, iterations=steps, penalty="L2", tolerance=0.0, cuts=cuts)
+        counts.append(cuts._n - before)
+    assert counts[1] - counts[0] == 2
