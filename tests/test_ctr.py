@@ -188,3 +188,16 @@ def test_ridge_steps_store_one_table_each(spark):
         LR.train_sgd(_small_training(spark), 3, iterations=steps, penalty="L2", tolerance=0.0, cuts=cuts)
         counts.append(cuts._n - before)
     assert counts[1] - counts[0] == 2
+
+
+def test_prepared_data_keeps_only_dictionary_and_instances_on_disk(spark):
+    prep = P.prepare(P._instances(spark, tables_dir("sf0.001")))
+    assert len(prep.cuts._made) == 2 and prep.encoded.count() > 0
+
+
+def test_weights_of_zero_are_not_joined_with_features(spark):
+    weights = spark.createDataFrame([(1, 0.5), (2, 0.0), (3, 0.0)], "feature_id int, weight double")
+    data = _small_training(spark)
+    assert sorted(tuple(r) for r in LR._margins(data, weights).collect()) == [(1, 0.5), (3, 1.0)]
+    scored = {r["instance_id"]: r["probability"] for r in LR.score(data, weights).collect()}
+    assert scored[2] == 0.5 and len(scored) == 3
