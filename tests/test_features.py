@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from webloom.operators import encoding as EN
 from webloom.operators import features as FE
+from webloom.session import TableCuts
 
 LOG = ("clicks long, impressions long, ad_id long, advertiser_id long, query_id long, keyword_id long, title_id long, "
        "description_id long, user_id long")
@@ -47,3 +49,20 @@ def test_features_are_counted_by_as_many_tasks_as_the_rows_need(spark, monkeypat
     log, sides = click_tables(spark)
     plan = FE.cross_counts(log, sides, "2")._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_instances_of_several_blocks_share_one_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(EN, "BLOCK_ROWS", 1)
+    log, sides = click_tables(spark)
+    cuts = TableCuts(spark, "blocks-test")
+    stored = cuts.cut(FE.matched_impressions(FE.number_rows(log), sides).select(*FE.MATCHED_COLUMNS))
+    keyed = cuts.cut(EN.keyed_blocks(stored))
+    numbered = EN.numbered_keys(keyed, cuts)
+    plain = FE.instance_feature_counts(stored).collect()
+    keys = sorted({(r["family"], r["a"], r["b"]) for r in plain})
+    assert sorted((r["feature_id"], r["family"], r["a"], r["b"]) for r in numbered.collect()) == [(i, *k) for i, k in enumerate(keys, 1)]
+    expected = {}
+    for r in plain:
+        expected.setdefault(r["instance_id"], []).append((keys.index((r["family"], r["a"], r["b"])) + 1, r["n"]))
+    found = {r["instance_id"]: list(zip(r["indices"], r["counts"])) for r in EN.encode_instances(keyed, numbered).collect()}
+    assert found == {i: sorted(v) for i, v in expected.items()} and len(found) == 3
