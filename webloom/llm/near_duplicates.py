@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webloom.llm.arrow import Words, groups, mix, slices, small_batches, texts, windows
+from webloom.llm.arrow import Words, groups, mix, release_memory, slices, small_batches, texts, windows
 from webloom.operators.components import connected_components
 from webloom.session import TableCuts
 
@@ -90,6 +90,8 @@ def _describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.array(size.astype(np.int32)), pa.array([s.tobytes() for s in sketch], pa.binary()), *levels],
                 ["doc_id", "text_key", "n", "sketch", *(f"level{k}" for k in range(LEVELS))])
+            del keys, doc, hashed, smallest, sketch, rate, levels, path, chosen, picked, rows_, order
+            release_memory()
 
     return rows.mapInArrow(work, StructType([*rows.schema.fields[:2], *StructType.fromDDL(fields)]))
 
@@ -242,6 +244,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             elements = pa.array([keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("text_key", "component", "_blocks", "block")), elements],
                                              ["text_key", "component", "_blocks", "block", "elements"])
+            del keys, doc, elements
+            release_memory()
 
     exact = cuts.cut(whole.select("text_key", "component", "_blocks", "block", "_text")
                      .mapInArrow(sets, "text_key binary, component binary, _blocks int, block int, elements binary")
